@@ -8,10 +8,10 @@ Hinge and least-squares models follow full-batch gradient descent with a decayin
     stop after step t >= 2 once |w_t - w_(t-1)| < tol * max(|w_t|, 1)
 
 Every step uses every row, so a fit is deterministic. The hinge gradient needs one
-distributed pass per step: each step is one Spark job over the cached training rows,
-where a vectorised pandas function reduces each Arrow batch to a partial gradient and
-Spark sums the partials. Least squares needs no pass per step: ``X'X``, ``X'y`` and ``n``
-are aggregated once and the steps run on those sufficient statistics.
+distributed pass per step: training rows are converted once into cached NumPy blocks
+(``TrainingBlocks``), and each step is one Spark job whose tasks reduce their blocks to
+partial gradients that a tree aggregation sums. Least squares needs no pass per step:
+``X'X``, ``X'y`` and ``n`` are aggregated once and the steps run on those statistics.
 """
 
 from __future__ import annotations
@@ -153,7 +153,7 @@ def least_squares_steps(xtx: np.ndarray, xty: np.ndarray, n: float, w: np.ndarra
     return w, t
 
 
-def dot(features: Column | str, weights, width: int | None = None) -> Column:
+def dot(features: Column | str, weights) -> Column:
     """``w . x`` as an unrolled sum of products (stays inside whole-stage codegen)."""
     f = F.col(features) if isinstance(features, str) else features
     ws = [float(v) for v in weights]
