@@ -23,5 +23,6 @@ def append_round(pool_path: str, selection: DataFrame, round_no: int) -> None:
      .partitionBy("round").parquet(pool_path))
 
 
-def read_pool(spark, pool_path: str) -> DataFrame:
-    return spark.read.parquet(pool_path)
+def read_pool(spark, pool_path: str, schema: str = "record_id bigint, score double, round int") -> DataFrame:
+    """The whole pool; the schema is given so that a pool of empty rounds reads as no rows."""
+    return spark.read.schema(schema).parquet(pool_path)
