@@ -143,13 +143,16 @@ def least_squares_steps(xtx: np.ndarray, xty: np.ndarray, n: float, w: np.ndarra
     if n <= 0:
         return w, 0
     t = 0
+    dot_ = np.dot
+    sqrt = math.sqrt
     for t in range(1, max_steps + 1):
-        g = (xtx @ w - xty) / n
-        w_new = w - (step / math.sqrt(t)) * g
-        done = t >= 2 and converged(w_new, w, tol)
+        g = (dot_(xtx, w) - xty) / n
+        w_new = w - (step / sqrt(t)) * g
+        if t >= 2:
+            diff = w_new - w
+            if sqrt(dot_(diff, diff)) < tol * max(sqrt(dot_(w_new, w_new)), 1.0):
+                return w_new, t
         w = w_new
-        if done:
-            break
     return w, t
 
 
@@ -175,10 +178,12 @@ def weights_frame(spark: SparkSession, weights, names: list[str]) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def fit_logistic(examples: DataFrame, max_iter: int = 100, tol: float = 1e-10) -> np.ndarray:
-    """Binary logistic regression by maximum likelihood: no intercept, no regularization.
+def fit_logistic(examples: DataFrame, max_iter: int = 100, tol: float = 1e-10, num_classes: int = 2) -> np.ndarray:
+    """Logistic regression by maximum likelihood: no intercept, no regularization.
 
-    Uses Spark ML's L-BFGS, which aggregates the loss and gradient over the cluster.
+    Uses Spark ML's L-BFGS, which aggregates the loss and gradient over the cluster. With
+    two classes the result is the binary weight vector. With more classes it is one row per
+    class after the first, relative to class 0 (``coefficientMatrix[1:] - coefficientMatrix[0]``).
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import array_to_vector
@@ -187,5 +192,8 @@ def fit_logistic(examples: DataFrame, max_iter: int = 100, tol: float = 1e-10) -
                            array_to_vector("features").alias("features"))
     model = LogisticRegression(fitIntercept=False, regParam=0.0, elasticNetParam=0.0,
                                standardization=False, maxIter=max_iter, tol=tol,
-                               family="binomial").fit(data)
-    return model.coefficients.toArray()
+                               family="binomial" if num_classes <= 2 else "multinomial").fit(data)
+    if num_classes <= 2:
+        return model.coefficients.toArray()
+    m = model.coefficientMatrix.toArray()
+    return m[1:] - m[0]

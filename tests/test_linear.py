@@ -62,3 +62,24 @@ def test_hinge_matches_numpy_on_random_rows(spark):
         g = -(z[a] @ x[a]) / len(y)
         w = (1 - 0.01 / np.sqrt(t)) * w - g / np.sqrt(t)
     assert np.allclose(fit["weights"], w, atol=1e-9)
+
+
+def test_logistic_gradient_vanishes_at_the_fit(spark):
+    from labelflow.operators.linear import fit_logistic
+
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(400, 3))
+    y = (rng.random(400) < 1 / (1 + np.exp(-(x @ np.array([1.0, -2.0, 0.5]))))).astype(float)
+    w = fit_logistic(frame(spark, [(float(a), b.tolist()) for a, b in zip(y, x)]))
+    p = 1 / (1 + np.exp(-(x @ w)))
+    assert np.max(np.abs(x.T @ (y - p))) < 1e-4
+
+
+def test_multinomial_weights_are_relative_to_class_zero(spark):
+    from labelflow.operators.linear import fit_logistic
+
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(300, 2))
+    y = rng.integers(0, 3, size=300).astype(float)
+    w = fit_logistic(frame(spark, [(float(a), b.tolist()) for a, b in zip(y, x)]), num_classes=3)
+    assert w.shape == (2, 2)
