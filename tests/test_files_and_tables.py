@@ -46,3 +46,18 @@ def test_uncertainty_pool_keeps_repeats(spark, scratch):
     append_round(pool, select_uncertain(scored, 1.0), 2)
     got = sorted((r["round"], r["score"]) for r in read_pool(spark, pool).collect())
     assert got == [(1, -0.5), (1, 0.0), (2, -0.5), (2, 0.0)]
+
+
+def test_matrix_csv_is_ordered_across_part_files(spark, scratch):
+    import glob
+
+    from labelflow.sources.files import write_matrix_csv
+
+    df = spark.createDataFrame([(i, float(i) / 10, -1 if i % 2 else 1) for i in range(2000, 0, -1)],
+                               "doc_id long, a double, label int").repartition(5)
+    write_matrix_csv(df, f"{scratch}/theta", "doc_id", ["a"])
+    write_matrix_csv(df, f"{scratch}/labels", "doc_id", ["label"])
+    theta = [line for f in sorted(glob.glob(f"{scratch}/theta/part-*.csv")) for line in open(f).read().splitlines()]
+    labels = [line for f in sorted(glob.glob(f"{scratch}/labels/part-*.csv")) for line in open(f).read().splitlines()]
+    assert [float(x) for x in theta] == [i / 10 for i in range(1, 2001)]
+    assert [int(x) for x in labels] == [-1 if i % 2 else 1 for i in range(1, 2001)]
