@@ -19,7 +19,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelflow.functions.text import clean_text, stem_words, words
+from labelflow.functions.text import stem_words, words
+from labelflow.session import spread
 
 MIN_STEM_LENGTH = 3
 MIN_DOCS = 2
@@ -34,7 +35,7 @@ def stop_words(stop_terms: DataFrame, term: str = "term") -> DataFrame:
 
 def word_counts(docs: DataFrame, stop_terms: DataFrame | None = None, text: str = "text") -> DataFrame:
     """``(doc_id, word, n)``: occurrences of each non-stop word in each document."""
-    tokens = docs.select("doc_id", F.explode(words(F.col(text))).alias("word"))
+    tokens = spread(docs).select("doc_id", F.explode(words(F.col(text))).alias("word"))
     counts = tokens.groupBy("doc_id", "word").agg(F.count("*").alias("n"))
     if stop_terms is not None:
         # The stop list is a fixed small table, so broadcasting it is safe.

@@ -71,3 +71,14 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def spread(df):
+    """Round-robin ``df`` over the default parallelism when it has fewer partitions.
+
+    A small table stored as one file scans as one or two partitions, which leaves CPU-heavy
+    row work (regular expressions, tokenizing) on one core. Large inputs already span many
+    partitions and are returned unchanged, with no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
