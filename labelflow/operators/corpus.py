@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelflow.functions.text import stem_words, words
-from labelflow.session import spread
+from labelflow.session import shared_dir, spread
 
 MIN_STEM_LENGTH = 3
 MIN_DOCS = 2
@@ -76,6 +76,7 @@ def dense_ids(values: DataFrame, col: str, id_col: str, per_bucket: int = TERMS_
     are fixed); a table of per-bucket counts, one row per bucket, gives each bucket's
     offset, and a window numbers rows within each bucket.
     """
+    shared_dir(values.sparkSession)
     n = values.count()
     buckets = max(1, math.ceil(n / per_bucket))
     ranged = values.repartitionByRange(buckets, col).withColumn("_b", F.spark_partition_id()).checkpoint()

@@ -74,7 +74,7 @@ class TrainingBlocks:
         self.n = int(stats["n"])
         self.width = int(stats["d"] or 0)
         parts = max(1, math.ceil(self.n / ROWS_PER_PARTITION))
-        if parts < rows.rdd.getNumPartitions():
+        if parts <= rows.rdd.getNumPartitions():
             rows = rows.coalesce(parts)
         else:
             rows = rows.repartition(parts)
