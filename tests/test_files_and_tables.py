@@ -61,3 +61,21 @@ def test_matrix_csv_is_ordered_across_part_files(spark, scratch):
     labels = [line for f in sorted(glob.glob(f"{scratch}/labels/part-*.csv")) for line in open(f).read().splitlines()]
     assert [float(x) for x in theta] == [i / 10 for i in range(1, 2001)]
     assert [int(x) for x in labels] == [-1 if i % 2 else 1 for i in range(1, 2001)]
+
+
+def test_jdbc_read_checks_the_table_first(spark):
+    import uuid
+
+    import pytest
+
+    from labelflow.sources.jdbc import TableMissing, read_table_checked, write_table
+
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    df = spark.createDataFrame([(i, f" v{i} " if i % 3 else None) for i in range(1, 101)], "record_id long, name string")
+    write_table(df, url, "people", props)
+    got = read_table_checked(spark, url, "people", props, partition_column="record_id", num_partitions=4)
+    assert got.rdd.getNumPartitions() == 4
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, df.collect()))
+    with pytest.raises(TableMissing):
+        read_table_checked(spark, url, "nobody", props)
