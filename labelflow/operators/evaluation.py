@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from labelflow.session import shared_dir
+
 # Distinct scores per bucket of the exact method; bounds the rows one window task sorts.
 SCORES_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 1000
@@ -55,11 +57,12 @@ def _quantile_splits(frame: DataFrame, col: str, n_buckets: int, rel_error: floa
 def area_under_roc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """Exact AUC with ties counted half; one row ``auc``, null unless both classes occur."""
     spark = scored.sparkSession
-    counts = _score_counts(scored, score, label).where(F.col("s").isNotNull()).cache()
+    shared_dir(spark)
+    # Checkpointed: read twice (totals, then the sum) and kept out of the session cache.
+    counts = _score_counts(scored, score, label).where(F.col("s").isNotNull()).checkpoint()
     totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.count("*").alias("D")).first()
     p, n, d = int(totals["P"] or 0), int(totals["N"] or 0), int(totals["D"] or 0)
     if p == 0 or n == 0:
-        counts.unpersist()
         return _one_value(spark, "auc", None)
     n_buckets = min(MAX_BUCKETS, max(1, math.ceil(d / SCORES_PER_BUCKET)))
     b = _bucketed(counts, _quantile_splits(counts, "s", n_buckets, 1e-4))

@@ -72,9 +72,16 @@ def doc_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corpus.doc_lengths(prepare(spark, tables_dir).doc_terms)
 
 
+def _saved(spark: SparkSession, df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Writes ``df`` to the run folder and reads it back, cutting lineage for reuse."""
+    path = f"{folder}/{name}.parquet"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _standin(spark: SparkSession, tables_dir: str, k=STANDIN_K):
     p = prepare(spark, tables_dir)
-    return p, topics.standin_beta(p.doc_terms, p.vocab, k).cache()
+    return p, _saved(spark, topics.standin_beta(p.doc_terms, p.vocab, k), p.folder, f"standin_beta_k{k}")
 
 
 def topic_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,8 +130,8 @@ def grouped_topic_coherence(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summed and mean exclusivity and coherence of stand-in tables for K = 50, 100, 150, 200."""
     p = prepare(spark, tables_dir)
-    beta = topics.standin_beta(p.doc_terms, p.vocab, list(SWEEP_K)).cache()
-    top = topics.top_words(beta, keys=["k"]).cache()
+    beta = _saved(spark, topics.standin_beta(p.doc_terms, p.vocab, list(SWEEP_K)), p.folder, "standin_beta_sweep")
+    top = _saved(spark, topics.top_words(beta, keys=["k"]), p.folder, "standin_top_sweep")
     excl = topics.exclusivity(beta, keys=["k"], top=top)
     doc_terms_k = p.doc_terms.withColumn("k", F.explode(F.array(*[F.lit(k) for k in SWEEP_K])))
     coh = topics.coherence(top, doc_terms_k, keys=["k"])
@@ -138,6 +145,7 @@ def topic_fit(spark: SparkSession, tables_dir: str, k: int = STANDIN_K) -> DataF
     vectors, v = lda.doc_vectors(p.doc_terms, p.vocab)
     vectors = vectors.cache()
     model = lda.fit_lda(vectors, k)
+    vectors.unpersist()
     beta = lda.topic_terms(model, v)
     return beta.join(p.vocab.select("term_id", "term"), "term_id").select("topic", "term_id", "term", "beta")
 
@@ -154,7 +162,8 @@ def review_topic_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
         lda.topic_terms(model, v).withColumn("k", F.lit(k)).write.mode("overwrite").parquet(path)
         b = spark.read.parquet(path)
         betas = b if betas is None else betas.unionByName(b)
-    top = topics.top_words(betas, keys=["k"]).cache()
+    vectors.unpersist()
+    top = _saved(spark, topics.top_words(betas, keys=["k"]), p.folder, "lda_top_sweep")
     excl = topics.exclusivity(betas, keys=["k"], top=top)
     doc_terms_k = p.doc_terms.withColumn("k", F.explode(F.array(*[F.lit(k) for k in SWEEP_K])))
     coh = topics.coherence(top, doc_terms_k, keys=["k"])
@@ -172,6 +181,7 @@ def review_theta_export(spark: SparkSession, tables_dir: str, k: int = EXPORT_K)
     labels = corpus.polarity_labels(p.docs)
     (lda.doc_topics(model, vectors).join(labels, "doc_id")
      .write.mode("overwrite").parquet(theta_path))
+    vectors.unpersist()
     theta = spark.read.parquet(theta_path)
     wide = pivot_wide(theta, "doc_id", "topic", "theta", list(range(1, k + 1)))
     names = [str(t) for t in range(1, k + 1)]
