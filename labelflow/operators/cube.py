@@ -1,15 +1,16 @@
 """Keyed merge (upsert) of document-topic rows into a topic table stored as files.
 
-The table lives in a folder of versions ``data/v=<n>`` plus a commit log ``commits``
-holding one row per complete version. A merge reads the newest committed version, joins
-it with the new rows on the key, writes the result as version n + 1 and then logs the
-commit. Readers always see a whole version; a failed merge leaves the previous one current.
+The table lives in a folder of versions ``data/<n>-<id>`` plus a commit log ``commits``
+holding one row ``(version, folder)`` per complete version. A merge reads the newest
+committed version, joins it with the new rows on the key, writes the result to a new
+folder and then logs the commit. Readers always see a whole version; a failed merge leaves
+the previous one current, and no file is ever rewritten or removed.
 The join touches every row once, shuffling both sides on the key.
 """
 
 from __future__ import annotations
 
-import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,16 +20,19 @@ CUBE_KEY = ["doc_id", "k", "topic"]
 VALUE_COLUMNS = ["theta", "run_tag"]
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+def _versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
+    """Committed ``(version, folder)`` pairs, oldest first."""
     try:
         log = spark.read.parquet(f"{table_dir}/commits")
     except AnalysisException:
         return []
-    return sorted(int(r["version"]) for r in log.select("version").collect())
+    return sorted((int(r["version"]), r["folder"]) for r in log.collect())
 
 
-def _commit(spark: SparkSession, table_dir: str, version: int) -> None:
-    (spark.createDataFrame([(version,)], "version bigint").coalesce(1)
+def _write_version(df: DataFrame, table_dir: str, version: int) -> None:
+    folder = f"{table_dir}/data/{version}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(folder)
+    (df.sparkSession.createDataFrame([(version, folder)], "version bigint, folder string").coalesce(1)
      .write.mode("append").parquet(f"{table_dir}/commits"))
 
 
@@ -37,13 +41,12 @@ def current(spark: SparkSession, table_dir: str) -> DataFrame:
     versions = _versions(spark, table_dir)
     if not versions:
         raise FileNotFoundError(f"no committed version under {table_dir}")
-    return spark.read.parquet(f"{table_dir}/data/v={versions[-1]}")
+    return spark.read.parquet(versions[-1][1])
 
 
 def create(df: DataFrame, table_dir: str) -> None:
     """Writes ``df`` as version 0 of a new table."""
-    df.write.mode("error").parquet(f"{table_dir}/data/v=0")
-    _commit(df.sparkSession, table_dir, 0)
+    _write_version(df, table_dir, 0)
 
 
 def merge(spark: SparkSession, table_dir: str, updates: DataFrame, key: list[str] = CUBE_KEY,
@@ -66,7 +69,5 @@ def merge(spark: SparkSession, table_dir: str, updates: DataFrame, key: list[str
     inserted = (updates.join(existing.select(*key).distinct(), key, "left_anti")
                 .select(*key, *values, now.alias(stamp)))
     out = kept.unionByName(inserted).select(*cols)
-    version = versions[-1] + 1
-    out.write.mode("overwrite").parquet(f"{table_dir}/data/v={version}")
-    _commit(spark, table_dir, version)
-    return spark.read.parquet(f"{table_dir}/data/v={version}")
+    _write_version(out, table_dir, versions[-1][0] + 1)
+    return current(spark, table_dir)

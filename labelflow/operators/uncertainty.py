@@ -14,13 +14,10 @@ def select_uncertain(scored: DataFrame, threshold: float = 1.0, score: str = "sc
 def append_round(pool_path: str, selection: DataFrame, round_no: int) -> None:
     """Appends one round's selection to the pool table, partitioned by round.
 
-    Earlier rounds' files are never rewritten; a rerun of the same round replaces only
-    that round's partition (dynamic partition overwrite), so a retried round is not
-    counted twice.
+    Files already in the pool, earlier rounds included, are never rewritten or removed.
     """
     (selection.withColumn("round", F.lit(int(round_no)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("round").parquet(pool_path))
+     .write.mode("append").partitionBy("round").parquet(pool_path))
 
 
 def read_pool(spark, pool_path: str, schema: str = "record_id bigint, score double, round int") -> DataFrame:

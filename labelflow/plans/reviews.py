@@ -41,13 +41,13 @@ def prepare(spark: SparkSession, tables_dir: str) -> Prepared:
     stops = read_table(spark, tables_dir, "stop_terms")
     folder = run_dir(spark, "corpus")
     counts_path = f"{folder}/term_counts.parquet"
-    corpus.term_counts(docs, stops).write.mode("overwrite").parquet(counts_path)
+    corpus.term_counts(docs, stops).write.parquet(counts_path)
     vocab, doc_terms = corpus.prune(spark.read.parquet(counts_path))
-    vocab.write.mode("overwrite").parquet(f"{folder}/vocabulary.parquet")
+    vocab.write.parquet(f"{folder}/vocabulary.parquet")
     vocab = spark.read.parquet(f"{folder}/vocabulary.parquet")
     (vocab.select("term", "term_id").join(spark.read.parquet(counts_path), "term")
      .select("doc_id", "term_id", "term", F.col("n").cast("bigint"))
-     .write.mode("overwrite").parquet(f"{folder}/doc_terms.parquet"))
+     .write.parquet(f"{folder}/doc_terms.parquet"))
     return Prepared(docs, spark.read.parquet(f"{folder}/vocabulary.parquet"),
                     spark.read.parquet(f"{folder}/doc_terms.parquet"), folder)
 
@@ -75,7 +75,7 @@ def doc_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _saved(spark: SparkSession, df: DataFrame, folder: str, name: str) -> DataFrame:
     """Writes ``df`` to the run folder and reads it back, cutting lineage for reuse."""
     path = f"{folder}/{name}.parquet"
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -159,7 +159,7 @@ def review_topic_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     for k in SWEEP_K:
         model = lda.fit_lda(vectors, k)
         path = f"{p.folder}/beta_k{k}.parquet"
-        lda.topic_terms(model, v).withColumn("k", F.lit(k)).write.mode("overwrite").parquet(path)
+        lda.topic_terms(model, v).withColumn("k", F.lit(k)).write.parquet(path)
         b = spark.read.parquet(path)
         betas = b if betas is None else betas.unionByName(b)
     vectors.unpersist()
@@ -180,7 +180,7 @@ def review_theta_export(spark: SparkSession, tables_dir: str, k: int = EXPORT_K)
     theta_path = f"{p.folder}/theta_k{k}.parquet"
     labels = corpus.polarity_labels(p.docs)
     (lda.doc_topics(model, vectors).join(labels, "doc_id")
-     .write.mode("overwrite").parquet(theta_path))
+     .write.parquet(theta_path))
     vectors.unpersist()
     theta = spark.read.parquet(theta_path)
     wide = pivot_wide(theta, "doc_id", "topic", "theta", list(range(1, k + 1)))
