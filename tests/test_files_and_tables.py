@@ -79,3 +79,14 @@ def test_jdbc_read_checks_the_table_first(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, df.collect()))
     with pytest.raises(TableMissing):
         read_table_checked(spark, url, "nobody", props)
+
+
+def test_label_queue_takes_smallest_margins(spark):
+    from labelflow.operators.uncertainty import closest_to_boundary
+
+    scores = [(i, s) for i, s in enumerate([3.0, -0.2, 0.2, 5.0, None, -1.5, 0.05, 0.2])]
+    scored = spark.createDataFrame(scores, "record_id long, score double")
+    # Made-up raw records keyed like the scored rows.
+    raw = spark.createDataFrame([(i, f"SC{i:04d}") for i in range(8)], "record_id long, school string")
+    got = [(r["rank"], r["record_id"], r["school"]) for r in closest_to_boundary(scored, raw, 4).collect()]
+    assert got == [(1, 6, "SC0006"), (2, 1, "SC0001"), (3, 2, "SC0002"), (4, 7, "SC0007")]
