@@ -53,7 +53,7 @@ def as_text(found):
         F.lit(0xFFFFFFFF)))), 8, "0")), "")
 
 
-def with_next_text(docs: DataFrame, rows_per_bucket: int = 20_000) -> DataFrame:
+def with_next_text(docs: DataFrame, rows_per_bucket: int = 4_000) -> DataFrame:
     """``doc_id``, ``text`` and ``next_text``: the text of the next lower id; the lowest gets the highest's.
 
     Ids are cut into ranges, each ordered by one task, and the ends of neighbouring ranges are joined.
