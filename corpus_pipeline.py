@@ -47,7 +47,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the remaining documents into sequences of 4,096 tokens."""
-    return pack_documents(docs, word_tokenizer())
+    return pack_documents(docs, word_tokenizer(), by_word=True)
 
 
 STAGES = [

@@ -38,14 +38,37 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
     return bins, offsets
 
 
+class WordEncoder:
+    """Token ids of texts for tokenizers whose tokens neither span nor depend on spaces.
+
+    Such a text has the tokens of its space-separated words in a row, so each word is encoded once
+    and remembered, up to ``memory`` characters of words.
+    """
+
+    def __init__(self, tokenizer, memory: int = 8_000_000):
+        self.tokenizer, self.memory, self.size, self.known = tokenizer, memory, 0, {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Little-endian unsigned 32-bit ids of each text."""
+        if self.size > self.memory:
+            self.size, self.known = 0, {}
+        words = [text.split(" ") for text in texts]
+        new = [word for word in set().union(*words) if word not in self.known]
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
+            self.size += len(word)
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 2,
-                   chars_per_group: int = 48_000_000, seed: int = 11) -> DataFrame:
+                   chars_per_group: int = 48_000_000, seed: int = 11, by_word: bool = False) -> DataFrame:
     """Pieces of all documents with their place in a sequence.
 
     Returns ``doc_id, start, length, ids`` (little-endian unsigned 32-bit token ids), ``doc_tokens,
     sequence_id, offset``. ``end_id`` follows every document; null texts count as empty, so each row
     of ``docs`` has at least one piece. Documents longer than ``capacity`` are cut. Pieces are dealt
     at random into groups of about ``chars_per_group`` characters, and each group is packed alone.
+    ``by_word`` encodes repeated words once; set it only for tokenizers that ``WordEncoder`` allows.
     """
     size = docs.agg(F.sum(F.length("text") + 1)).first()[0] or 0
     groups = int(size // chars_per_group) + 1
@@ -56,14 +79,16 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, e
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
+        words = WordEncoder(tokenizer)
         for batch in batches:
             for begin in range(0, len(batch), 64):
                 part = batch.slice(begin, 64)
                 texts = [t or "" for t in part["text"].to_pylist()]
                 out = []
-                encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+                encoded = words.encode(texts) if by_word else [
+                    np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
                 for at, (row, found) in enumerate(zip(part["row"].to_pylist(), encoded)):
-                    ids = np.array([*found.ids, end_id], "<u4")
+                    ids = np.append(np.frombuffer(found, "<u4"), np.array(end_id, "<u4"))
                     for start in range(0, len(ids), capacity):
                         piece = ids[start:start + capacity]
                         out.append((at, start, len(piece), piece.tobytes(), len(ids),
@@ -92,6 +117,6 @@ def word_tokenizer() -> str:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every piece of every document in sequences of 4,096 tokens, with a checksum of its ids."""
-    pieces = pack_documents(read_table(spark, tables_dir, "documents"), word_tokenizer())
+    pieces = pack_documents(read_table(spark, tables_dir, "documents"), word_tokenizer(), by_word=True)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
