@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,14 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
+@lru_cache(maxsize=2)
+def load_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of a tokenizer file, kept with its words for later tasks of the same Python worker."""
+    from tokenizers import Tokenizer
+
+    return WordEncoder(Tokenizer.from_file(tokenizer_file))
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 2,
                    chars_per_group: int = 48_000_000, seed: int = 11, by_word: bool = False) -> DataFrame:
     """Pieces of all documents with their place in a sequence.
@@ -76,17 +85,14 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, e
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        words = WordEncoder(tokenizer)
+        words = load_encoder(tokenizer_file)
         for batch in batches:
             for begin in range(0, len(batch), 64):
                 part = batch.slice(begin, 64)
                 texts = [t or "" for t in part["text"].to_pylist()]
                 out = []
                 encoded = words.encode(texts) if by_word else [
-                    np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+                    np.array(e.ids, "<u4").tobytes() for e in words.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
                 for at, (row, found) in enumerate(zip(part["row"].to_pylist(), encoded)):
                     ids = np.append(np.frombuffer(found, "<u4"), np.array(end_id, "<u4"))
                     for start in range(0, len(ids), capacity):
