@@ -70,21 +70,25 @@ class PassageIndex:
         data = normalized(text)
         codes = grams(data)
         places = np.flatnonzero(self.known[(codes * MIX) >> np.uint64(42)])
-        edits: dict[int, int] = {}
-        bands: dict[tuple[int, int], int] = {}
+        bands, shared = np.empty(0, np.int64), np.empty(0, np.int64)
         for begin in range(0, len(places), 1 << 14):
             part = places[begin:begin + (1 << 14)]
             low = np.searchsorted(self.codes, codes[part], "left")
             count = np.searchsorted(self.codes, codes[part], "right") - low
             hit = np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             owner, diagonal = self.owner[hit], np.repeat(part, count) - self.at[hit]
-            width = self.budgets[owner] + 1
-            for shift in (0, 1):
-                keys = np.stack([owner, diagonal // width - shift], axis=1)
-                for (o, band), n in zip(*(a.tolist() for a in np.unique(keys, axis=0, return_counts=True))):
-                    bands[o, band] = bands.get((o, band), 0) + n
-        for (owner, band), shared in bands.items():
-            if shared < self.needed[owner] or edits.get(owner) == 0:
+            # One number per passage and band; a negative diagonal stays within its passage.
+            found, times = np.unique((owner << 36) + (1 << 35) + diagonal // (self.budgets[owner] + 1), return_counts=True)
+            both, place = np.unique(np.concatenate([bands, found]), return_inverse=True)
+            shared = np.bincount(place, np.concatenate([shared, times]), len(both)).astype(np.int64)
+            bands = both
+        # Bands overlap by half: each counts with the next one.
+        follows = np.append(np.diff(bands) == 1, False)[:len(bands)]
+        shared = shared + np.where(follows, np.append(shared[1:], 0)[:len(bands)], 0)
+        edits: dict[int, int] = {}
+        for key in bands[shared >= self.needed[bands >> 36]].tolist():
+            owner, band = key >> 36, (key & ((1 << 36) - 1)) - (1 << 35)
+            if edits.get(owner) == 0:
                 continue
             passage, budget = self.passages[owner][1], int(self.budgets[owner])
             start = band * (budget + 1) - budget
