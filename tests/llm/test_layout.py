@@ -3,6 +3,7 @@
 import json
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from labelflow.llm.chat import format_chats, read_turns, trained_text
@@ -23,12 +24,14 @@ def test_first_fit_matches_a_plain_scan():
         used[place] += lengths[item]
 
 
-def test_packed_ids_are_the_documents_tokens(spark):
+@pytest.mark.parametrize("by_word", [False, True])
+def test_packed_ids_are_the_documents_tokens(spark, by_word):
     from tokenizers import Tokenizer
 
-    texts = {1: "hello world " * 40, 2: None, 3: "", 4: "one two three"}
+    texts = {1: "hello world " * 40, 2: None, 3: "", 4: "one two three",
+             5: "  Don't\tstop\n e\u0301 \u0301e \x1c <|endoftext|>x 123 "}
     docs = spark.createDataFrame([(k, v, 0) for k, v in texts.items()] + [(None, "x", 0)], "doc_id long, text string, part int")
-    pieces = pack_documents(docs, word_tokenizer(), capacity=16).collect()
+    pieces = pack_documents(docs, word_tokenizer(), capacity=16, by_word=by_word).collect()
     tokenizer = Tokenizer.from_file(word_tokenizer())
     for doc_id, text in texts.items():
         mine = sorted((p.start, bytes(p.ids)) for p in pieces if p.doc_id == doc_id)
