@@ -46,13 +46,13 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, file_bytes
     Among equal payloads of at least ``least_bytes``, the one with the largest ``page_id`` is stored
     and the others refer to it. Null pages count as empty. Rows that share the largest id are all stored.
     """
-    digest = F.udf(lambda html: payload_digest(bytes(html)), "string", useArrow=True)
+    base32 = F.udf(lambda sha1: base64.b32encode(bytes(sha1)).decode(), "string", useArrow=True)
     body = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7F]", "").alias("url"),
-                        body.alias("html"), F.octet_length(body).alias("size"), digest(body.cast("binary")).alias("digest"))
-    kept = (rows.where(F.col("size") >= least_bytes).groupBy("digest")
+                        body.alias("html"), F.octet_length(body).alias("size"), F.sha1(body.cast("binary")).alias("sha1"))
+    kept = (rows.where(F.col("size") >= least_bytes).groupBy("sha1")
             .agg(F.max("page_id").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    rows = rows.join(kept, "digest", "left")
+    rows = rows.join(kept, "sha1", "left").withColumn("digest", base32(F.unhex("sha1")))
     revisit = F.col("kept").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("kept"))
     number = F.coalesce(F.col("page_id").cast("string"), F.lit(""))
     head = F.concat(
