@@ -142,27 +142,24 @@ def topic_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_fit(spark: SparkSession, tables_dir: str, k: int = STANDIN_K) -> DataFrame:
     """Word distribution of every topic of a fitted 50-topic LDA model."""
     p = prepare(spark, tables_dir)
-    vectors, v = lda.doc_vectors(p.doc_terms, p.vocab)
-    vectors = vectors.cache()
-    model = lda.fit_lda(vectors, k)
-    vectors.unpersist()
-    beta = lda.topic_terms(model, v)
+    model = lda.fit_lda(p.doc_terms, p.vocab.count(), k)
+    model.release()
+    beta = lda.topic_terms(model)
     return beta.join(p.vocab.select("term_id", "term"), "term_id").select("topic", "term_id", "term", "beta")
 
 
 def review_topic_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fits LDA for each K on the once-prepared corpus and scores it by exclusivity and coherence."""
     p = prepare(spark, tables_dir)
-    vectors, v = lda.doc_vectors(p.doc_terms, p.vocab)
-    vectors = vectors.cache()
+    v = p.vocab.count()
     betas = None
     for k in SWEEP_K:
-        model = lda.fit_lda(vectors, k)
+        model = lda.fit_lda(p.doc_terms, v, k)
+        model.release()
         path = f"{p.folder}/beta_k{k}.parquet"
-        lda.topic_terms(model, v).withColumn("k", F.lit(k)).write.parquet(path)
+        lda.topic_terms(model).withColumn("k", F.lit(k)).write.parquet(path)
         b = spark.read.parquet(path)
         betas = b if betas is None else betas.unionByName(b)
-    vectors.unpersist()
     top = _saved(spark, topics.top_words(betas, keys=["k"]), p.folder, "lda_top_sweep")
     excl = topics.exclusivity(betas, keys=["k"], top=top)
     doc_terms_k = p.doc_terms.withColumn("k", F.explode(F.array(*[F.lit(k) for k in SWEEP_K])))
@@ -174,14 +171,12 @@ def review_topic_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 def review_theta_export(spark: SparkSession, tables_dir: str, k: int = EXPORT_K) -> DataFrame:
     """Document-topic shares of the K = 200 model with polarity labels; also written as aligned CSVs."""
     p = prepare(spark, tables_dir)
-    vectors, _ = lda.doc_vectors(p.doc_terms, p.vocab)
-    vectors = vectors.cache()
-    model = lda.fit_lda(vectors, k)
+    model = lda.fit_lda(p.doc_terms, p.vocab.count(), k)
     theta_path = f"{p.folder}/theta_k{k}.parquet"
     labels = corpus.polarity_labels(p.docs)
-    (lda.doc_topics(model, vectors).join(labels, "doc_id")
+    (lda.doc_topics(model).join(labels, "doc_id")
      .write.parquet(theta_path))
-    vectors.unpersist()
+    model.release()
     theta = spark.read.parquet(theta_path)
     wide = pivot_wide(theta, "doc_id", "topic", "theta", list(range(1, k + 1)))
     names = [str(t) for t in range(1, k + 1)]
