@@ -2,7 +2,8 @@
 
 Each occurrence of a common word (the anchor) starts a chain of the next three content words. The
 set of hashed chains is the fingerprint; two texts are as alike as the Jaccard similarity of their
-sets. Everything is DataFrame expressions.
+sets. Texts that are alike, wherever they stand in the corpus, form a class. Everything is DataFrame
+expressions.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labelflow.session import read_table
+from labelflow.llm.components import connected_components
+from labelflow.session import read_table, run_dir
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Frequent function words of English, German, French and Spanish.
@@ -19,6 +21,11 @@ ANCHORS = ("a an and are as at be by for from in is it of on or that the this to
            "au dans du elle est et il la le les pour que qui un une "
            "como con de del el en es las los no para por se su y").split()
 
+#: Percent of likeness from which two texts are near copies.
+NEAR_PERCENT = 80
+#: Signatures are counted in so many slots, whose counts go to every task.
+SLOTS = 1 << 16
+
 
 def signatures(text):
     """Sorted distinct hashes of the chains of ``text``.
@@ -53,6 +60,70 @@ def as_text(found):
         F.lit(0xFFFFFFFF)))), 8, "0")), "")
 
 
+def rare_signatures(sets: DataFrame, percent: int = NEAR_PERCENT) -> DataFrame:
+    """``fp`` and ``spot`` such that two sets of at least ``percent`` likeness share a spot.
+
+    Sets that alike share one of their rarest signatures, if each gives as many as it may lack and one
+    more. Any order common to all sets will do, so signatures are ordered by the count of their slot.
+    A spot is a signature within a range of set lengths; each set stands in two neighbouring ranges,
+    since lengths of like sets differ by a factor of ``100 / percent`` at most.
+    """
+    def slot(h):
+        return F.pmod(h, F.lit(SLOTS))
+
+    counts = sets.select(F.explode(F.transform("s", slot)).alias("id")).groupBy("id").count()
+    table = sets.sparkSession.range(SLOTS).join(counts, "id", "left").agg(F.transform(F.array_sort(F.collect_list(
+        F.struct("id", F.coalesce("count", F.lit(0)).alias("n")))), lambda x: x["n"]).alias("often"))
+    size = F.size("s")
+    ranked = F.array_sort(F.transform("s", lambda h: F.struct(F.get("often", slot(h)).alias("n"), h.alias("h"))))
+    lacking = size - F.floor((size * percent + 99) / 100).cast("int")
+    # Ranges are a little wider than the factor, so that rounding cannot part two like sets.
+    length = F.floor(F.log(size.cast("double")) / F.log(F.lit(101 / percent)))
+    return (sets.crossJoin(F.broadcast(table))
+            .select("fp", length.alias("length"), F.explode(F.slice(ranked, F.lit(1), lacking + 1)).alias("x"))
+            .select("fp", F.explode(F.array("length", F.col("length") + 1)).alias("part"), F.col("x.h").alias("h"))
+            .select("fp", F.struct("part", "h").alias("spot")))
+
+
+def like_pairs(pairs: DataFrame, sets: DataFrame, percent: int = NEAR_PERCENT) -> DataFrame:
+    """Those of the distinct ``pairs(a, b)`` whose sets have at least ``percent`` likeness."""
+    left = sets.select(F.col("fp").alias("a"), F.col("s").alias("left"))
+    right = sets.select(F.col("fp").alias("b"), F.col("s").alias("right"))
+    sizes = sets.select("fp", F.size("s").alias("n"))
+    near = (pairs.distinct().join(sizes.toDF("a", "n"), "a").join(sizes.toDF("b", "m"), "b")
+            .where(F.least("n", "m") * 100 >= F.greatest("n", "m") * percent).select("a", "b"))
+    both = F.size(F.array_intersect("left", "right"))
+    return near.join(left, "a").join(right, "b").where(
+        both * 100 >= (F.size("left") + F.size("right") - both) * percent).select("a", "b")
+
+
+def near_classes(sets: DataFrame, percent: int = NEAR_PERCENT) -> DataFrame:
+    """``(node, root)`` of the distinct ``sets(fp, s)`` that have near copies; a class has one root.
+
+    A class is all that can be reached over pairs of at least ``percent`` likeness. Sets are first
+    compared with the lowest one at each spot, which joins most of a large class. Then only sets of
+    different classes at one spot are compared, so a large class does not cost its square.
+    """
+    folder = run_dir(sets.sparkSession, "near")
+    spots = rare_signatures(sets, percent)
+    shared = spots.groupBy("spot").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low <> high")
+    spots.join(shared.drop("high"), "spot").write.parquet(f"{folder}/spots")
+    spots = sets.sparkSession.read.parquet(f"{folder}/spots")
+    like_pairs(spots.where("fp <> low").select(F.col("fp").alias("a"), F.col("low").alias("b")), sets, percent).write.parquet(
+        f"{folder}/first")
+    first = sets.sparkSession.read.parquet(f"{folder}/first")
+    roots = connected_components(first).withColumnRenamed("node", "fp")
+    groups = (spots.join(roots, "fp", "left").groupBy("spot", F.coalesce("root", "fp").alias("root"))
+              .agg(F.collect_set("fp").alias("fps")))
+    several = groups.groupBy("spot").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    groups = groups.join(several.select("spot"), "spot")
+    others = groups.select("spot", F.col("root").alias("other"), F.col("fps").alias("other_fps"))
+    pairs = (groups.join(others, "spot").where("root < other").select(F.explode("fps").alias("a"), "other_fps")
+             .select("a", F.explode("other_fps").alias("b"))
+             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+    return connected_components(first.union(like_pairs(pairs, sets, percent)))
+
+
 def with_next_text(docs: DataFrame, rows_per_bucket: int = 4_000) -> DataFrame:
     """``doc_id``, ``text`` and ``next_text``: the text of the next lower id; the lowest gets the highest's.
 
@@ -75,15 +146,39 @@ def with_next_text(docs: DataFrame, rows_per_bucket: int = 4_000) -> DataFrame:
     return follows.join(heads, "bucket").select("doc_id", "text", F.coalesce("next_text", "head").alias("next_text"))
 
 
+def with_near_class(rows: DataFrame, percent: int = NEAR_PERCENT) -> DataFrame:
+    """``rows(doc_id, s, ...)`` with ``near_class``: the lowest id of the near copies of a row, itself included.
+
+    It is null only when every id of a class is.
+    """
+    rows = rows.withColumn("fp", F.xxhash64("s"))
+    path = f"{run_dir(rows.sparkSession, 'fingerprints')}/rows"
+    rows.write.parquet(path)
+    rows = rows.sparkSession.read.parquet(path)
+    # Equal sets count once, however many documents repeat them.
+    sets_path = f"{run_dir(rows.sparkSession, 'fingerprints')}/sets"
+    rows.groupBy("fp").agg(F.first("s").alias("s"), F.min("doc_id").alias("first_id")).write.parquet(sets_path)
+    sets = rows.sparkSession.read.parquet(sets_path)
+    roots = near_classes(sets.select("fp", "s"), percent).withColumnRenamed("node", "fp")
+    rooted = sets.select("fp", "first_id").join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("near_class"))
+    return rows.join(rooted.join(lowest, "root").select("fp", "near_class"), "fp").drop("fp")
+
+
 def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprint of every document and of a copy whose second half comes from the next document."""
+    """Fingerprint and near-copy class of every document, and likeness to two other texts.
+
+    These are the next document, and a copy whose second half comes from the next document.
+    """
     docs = with_next_text(read_table(spark, tables_dir, "documents"))
     half = F.floor(F.length("text") / 2).cast("int")
     docs = docs.withColumn("edited", F.concat(F.col("text").substr(F.lit(1), F.length("text") - half),
                                               F.col("next_text").substr(F.lit(1), half)))
     found = docs.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
                         F.transform(F.array("text", "edited", "next_text"), signatures).alias("s"))
-    return found.select("doc_id", "n_chars", "edited_sha256", as_text(F.col("s")[0]).alias("fingerprint"),
-                        as_text(F.col("s")[1]).alias("edited_fingerprint"),
-                        likeness(F.col("s")[0], F.col("s")[1]).alias("near_edited"),
-                        likeness(F.col("s")[0], F.col("s")[2]).alias("near_next"))
+    found = found.select("doc_id", "n_chars", "edited_sha256", F.col("s")[0].alias("s"), F.col("s")[1].alias("edited"),
+                         likeness(F.col("s")[0], F.col("s")[1]).alias("near_edited"),
+                         likeness(F.col("s")[0], F.col("s")[2]).alias("near_next"))
+    return with_near_class(found).select(
+        "doc_id", "n_chars", "edited_sha256", as_text(F.col("s")).alias("fingerprint"),
+        as_text(F.col("edited")).alias("edited_fingerprint"), "near_edited", "near_next", "near_class")

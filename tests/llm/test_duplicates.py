@@ -8,7 +8,7 @@ from labelflow.llm.components import connected_components
 from labelflow.llm.decontaminate import edits_within, find_passages
 from labelflow.llm.licenses import PHRASES, scan_licenses
 from labelflow.llm.simhash import linked_fingerprints, near_duplicate_groups
-from labelflow.llm.spotsigs import likeness, signatures, with_next_text
+from labelflow.llm.spotsigs import likeness, signatures, with_near_class, with_next_text
 
 
 def _components(nodes, linked):
@@ -102,3 +102,19 @@ def test_next_text_wraps_around_over_buckets(spark):
     for size in (1000, 7):
         found = {r.text: r.next_text for r in with_next_text(docs, size).collect()}
         assert found == {f"t{i}": f"t{(i - 1) % 50}" for i in range(50)}
+
+
+def test_near_copies_anywhere_share_a_class(spark):
+    rng = random.Random(5)
+    sets = [sorted(rng.sample(range(-500, 500), rng.randint(1, 60))) for _ in range(60)]
+    for i in range(240):
+        near = set(sets[rng.randrange(len(sets))])
+        for _ in range(rng.randint(0, 1 + len(near) // 8)):
+            near ^= {rng.randint(-500, 500)}
+        sets.append(sorted(near or {0}))
+    rows = [(i * 7 % 300, s) for i, s in enumerate(sets)]
+    found = with_near_class(spark.createDataFrame(rows, "doc_id long, s array<int>")).collect()
+    by_id = {i: set(s) for i, s in rows}
+    expected = _components(by_id, lambda a, b: 100 * len(by_id[a] & by_id[b]) >= 80 * len(by_id[a] | by_id[b]))
+    assert {r.doc_id: r.near_class for r in found} == expected and len(found) == 300
+    assert 60 < len(set(expected.values())) < 290
