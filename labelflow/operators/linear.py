@@ -17,7 +17,7 @@ partial gradients that a tree aggregation sums. Least squares needs no pass per
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -115,28 +115,34 @@ def fit_hinge(examples: DataFrame, max_steps: int = 1000, step: float = STEP, re
     """
     blocks = TrainingBlocks(examples)
     try:
-        n, width = blocks.n, blocks.width
-        w = np.zeros(width)
-        history: dict[int, np.ndarray] = {}
-        t = 0
-        if n > 0:
-            for t in range(1, max_steps + 1):
-                g = hinge_gradient(blocks, w) / n
-                eta = step / math.sqrt(t)
-                w_new = (1.0 - reg * eta) * w - eta * g
-                done = t >= 2 and converged(w_new, w, tol)
-                w = w_new
-                if t in checkpoints:
-                    history[t] = w.copy()
-                if done:
-                    break
-        for c in checkpoints:
-            history.setdefault(c, w.copy())
-        return {"weights": w, "steps": t, "n": n, "history": history}
+        return descend_hinge(lambda w: hinge_gradient(blocks, w), blocks.n, blocks.width, max_steps, step, reg, tol,
+                             checkpoints)
     finally:
         blocks.release()
 
 
+def descend_hinge(gradient: Callable[[np.ndarray], np.ndarray], n: int, width: int, max_steps: int = 1000,
+                  step: float = STEP, reg: float = HINGE_REG, tol: float = TOL, checkpoints: tuple[int, ...] = ()) -> dict:
+    """The descent of ``fit_hinge`` for any ``gradient(w)``, a sum over ``n`` rows."""
+    w = np.zeros(width)
+    history: dict[int, np.ndarray] = {}
+    t = 0
+    if n > 0:
+        for t in range(1, max_steps + 1):
+            g = gradient(w) / n
+            eta = step / math.sqrt(t)
+            w_new = (1.0 - reg * eta) * w - eta * g
+            done = t >= 2 and converged(w_new, w, tol)
+            w = w_new
+            if t in checkpoints:
+                history[t] = w.copy()
+            if done:
+                break
+    for c in checkpoints:
+        history.setdefault(c, w.copy())
+    return {"weights": w, "steps": t, "n": n, "history": history}
+
+
 def least_squares_steps(xtx: np.ndarray, xty: np.ndarray, n: float, w: np.ndarray,
                         max_steps: int = 200, step: float = STEP, tol: float = TOL) -> tuple[np.ndarray, int]:
     """Least-squares descent on sufficient statistics; returns (weights, steps run)."""
@@ -197,3 +203,40 @@ def fit_logistic(examples: DataFrame, max_iter: int = 100, tol: float = 1e-10, n
         return model.coefficients.toArray()
     m = model.coefficientMatrix.toArray()
     return m[1:] - m[0]
+
+
+def fit_classes(examples: DataFrame, max_iter: int = 500, tol: float = 1e-12) -> dict[int, list[float]]:
+    """Multinomial logistic weights of every class that has examples, by maximum likelihood.
+
+    No intercept and no regularization. Classes are numbered anew for the fit, because a class
+    without examples has no finite weights. One class alone gets zeros.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector
+
+    classes = sorted(int(row[0]) for row in examples.select("label").distinct().collect())
+    width = len((examples.select("features").first() or [[]])[0])
+    if len(classes) < 2:
+        return {c: [0.0] * width for c in classes}
+    place = F.create_map(*[F.lit(v) for i, c in enumerate(classes) for v in (c, float(i))])
+    data = examples.select(place[F.col("label").cast("int")].alias("label"), array_to_vector("features").alias("features"))
+    model = LogisticRegression(fitIntercept=False, regParam=0.0, maxIter=max_iter, tol=tol, family="multinomial").fit(data)
+    return dict(zip(classes, model.coefficientMatrix.toArray().tolist()))
+
+
+def with_class_probabilities(examples: DataFrame, weights: dict[int, list[float]], classes: int) -> DataFrame:
+    """``examples`` with ``p0, p1, ...`` and ``prediction``, the likeliest class (of equal ones the first).
+
+    Classes without weights have probability 0. Without any weights all classes are equally likely.
+    """
+    names = [f"p{c}" for c in range(classes)]
+    if not weights:
+        return examples.withColumns({n: F.lit(1.0 / classes) for n in names} | {"prediction": F.lit(0)})
+    scored = examples.withColumn("_scores", F.array(*[dot("features", w) if w else F.lit(0.0) for w in weights.values()]))
+    powers = F.transform("_scores", lambda s: F.exp(s - F.array_max("_scores")))
+    scored = scored.withColumn("_scores", powers).withColumn("_sum", F.aggregate("_scores", F.lit(0.0), lambda a, b: a + b))
+    order = list(weights)
+    scored = scored.withColumns({n: F.col("_scores")[order.index(c)] / F.col("_sum") if c in weights else F.lit(0.0)
+                                 for c, n in enumerate(names)}).drop("_scores", "_sum")
+    best = F.array_position(F.array(*names), F.greatest(*names)) - 1
+    return scored.withColumn("prediction", best.cast("int"))

@@ -14,9 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelflow.operators import corpus, lda, topics
+from labelflow.operators import corpus, cube, lda, topics
 from labelflow.session import read_table, run_dir
-from labelflow.sources.files import pivot_wide, write_matrix_csv
+from labelflow.sources.files import pivot_wide, read_line_corpus, write_matrix_csv
 
 STANDIN_K = 50
 SWEEP_K = (50, 100, 150, 200)
@@ -72,6 +72,17 @@ def doc_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corpus.doc_lengths(prepare(spark, tables_dir).doc_terms)
 
 
+def stack_polarity_files(spark: SparkSession, negative: str, positive: str) -> DataFrame:
+    """The two polarity files as one corpus ``(doc_no, source, text, label)``, negative documents first."""
+    lines = read_line_corpus(spark, {"neg": negative, "pos": positive})
+    return lines.select("doc_no", "source", "text", F.when(F.col("source") == "neg", -1).otherwise(1).alias("label"))
+
+
+def topic_cube_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents and topic weight of the stored cube by model size, polarity and topic, with subtotals."""
+    return cube.roll_up(cube.latest_cells(read_table(spark, tables_dir, "topic_cube")), snippets(spark, tables_dir))
+
+
 def _saved(spark: SparkSession, df: DataFrame, folder: str, name: str) -> DataFrame:
     """Writes ``df`` to the run folder and reads it back, cutting lineage for reuse."""
     path = f"{folder}/{name}.parquet"
@@ -183,3 +194,19 @@ def review_theta_export(spark: SparkSession, tables_dir: str, k: int = EXPORT_K)
     write_matrix_csv(wide, f"{p.folder}/theta.csv", "doc_id", names)
     write_matrix_csv(theta.select("doc_id", "label").distinct(), f"{p.folder}/labels.csv", "doc_id", ["label"])
     return theta.select("doc_id", "topic", "theta", F.col("label").cast("int"))
+
+
+# Reference SQL (DuckDB) for the roll-up of the topic cube.
+TOPIC_CUBE_ROLLUP_SQL = """
+WITH cells AS (
+    SELECT doc_id, k, topic, theta FROM (
+        SELECT doc_id, k, topic, CASE WHEN NOT isnan(theta) THEN theta END AS theta, row_number() OVER (
+            PARTITION BY doc_id, k, topic
+            ORDER BY updated_at DESC, CASE WHEN NOT isnan(theta) THEN theta END DESC NULLS LAST) AS place
+        FROM topic_cube)
+    WHERE place = 1 AND theta IS NOT NULL)
+SELECT k, CASE WHEN grouping(src) = 1 THEN 'all' ELSE src END AS source,
+    CASE WHEN grouping(topic) = 1 THEN 0 ELSE topic END AS topic, count(DISTINCT doc_id) AS n_docs, sum(theta) AS theta_sum
+FROM (SELECT c.*, coalesce(r.source, 'unknown') AS src FROM cells c LEFT JOIN review_snippets r USING (doc_id))
+GROUP BY GROUPING SETS ((k, src, topic), (k, src), (k, topic), (k))
+"""

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from labelflow.operators.linear import fit_hinge, least_squares_steps
+from labelflow.operators.linear import fit_classes, fit_hinge, least_squares_steps, with_class_probabilities
 from brute import ls_steps
 
 ROWS = [(1.0, [1.0, 0.0]), (0.0, [0.0, 1.0]), (0.0, [0.6, 0.8]), (1.0, [0.8, 0.6])]
@@ -83,3 +83,29 @@ def test_multinomial_weights_are_relative_to_class_zero(spark):
     y = rng.integers(0, 3, size=300).astype(float)
     w = fit_logistic(frame(spark, [(float(a), b.tolist()) for a, b in zip(y, x)]), num_classes=3)
     assert w.shape == (2, 2)
+
+
+def test_class_probabilities_are_the_likeliest(spark):
+    rng = np.random.default_rng(8)
+    x = np.c_[np.ones(400), rng.normal(size=(400, 2)) * [1, 20]]
+    true = np.array([[0, 0, 0], [0.5, 1, 0.02], [-0.5, -1, 0.05]])
+    y = (x @ true.T + rng.gumbel(size=(400, 3))).argmax(axis=1)
+    w = np.zeros((2, 3))
+    for _ in range(30):  # Newton's method.
+        p = np.exp(np.c_[np.zeros(400), x @ w.T])
+        p /= p.sum(axis=1, keepdims=True)
+        slope = ((np.eye(3)[y] - p)[:, 1:].T @ x).ravel()
+        bend = np.block([[(x * (p[:, i] * ((i == j) - p[:, j]))[:, None]).T @ x for j in (1, 2)] for i in (1, 2)])
+        w += np.linalg.solve(bend, slope).reshape(2, 3)
+    rows = [(i, int(c + (c > 0)), [float(v) for v in f]) for i, (c, f) in enumerate(zip(y, x))]  # Class 1 has no examples.
+    examples = spark.createDataFrame(rows, "id int, label int, features array<double>")
+    found = with_class_probabilities(examples, fit_classes(examples), 4).orderBy("id").toPandas()
+    assert np.allclose(found[["p0", "p2", "p3"]], p, atol=1e-4) and (found.p1 == 0).all()
+    assert (found.prediction == found[["p0", "p1", "p2", "p3"]].to_numpy().argmax(axis=1)).all()
+
+
+def test_class_probabilities_without_a_choice(spark):
+    one = spark.createDataFrame([(2, [1.0])], "label int, features array<double>")
+    assert with_class_probabilities(one, fit_classes(one), 3).select("p0", "p1", "p2", "prediction").first() == (0, 0, 1, 2)
+    none = with_class_probabilities(one, fit_classes(one.limit(0)), 2).first()
+    assert (none.p0, none.p1, none.prediction) == (0.5, 0.5, 0)
