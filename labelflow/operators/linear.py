@@ -82,10 +82,9 @@ class TrainingBlocks:
         self.blocks = packed.rdd.map(_decode).persist(StorageLevel.MEMORY_AND_DISK)
         self.depth = max(2, math.ceil(math.log(max(parts, 2), 16)) + 1)
 
-    def reduce(self, fn) -> np.ndarray:
-        """Sum over blocks of ``fn(y, x)``, a vector of length ``width``."""
-        width = self.width
-        zero = np.zeros(width)
+    def reduce(self, fn, length: int | None = None) -> np.ndarray:
+        """Sum over blocks of ``fn(y, x)``, a vector of ``length`` numbers (``width`` by default)."""
+        zero = np.zeros(self.width if length is None else length)
         return self.blocks.map(lambda b: fn(b[0], b[1])).treeAggregate(
             zero, lambda acc, v: acc + v, lambda a, b: a + b, depth=self.depth)
 
@@ -205,23 +204,52 @@ def fit_logistic(examples: DataFrame, max_iter: int = 100, tol: float = 1e-10, n
     return m[1:] - m[0]
 
 
-def fit_classes(examples: DataFrame, max_iter: int = 500, tol: float = 1e-12) -> dict[int, list[float]]:
+def fit_classes(examples: DataFrame, max_steps: int = 50, tol: float = 1e-10) -> dict[int, list[float]]:
     """Multinomial logistic weights of every class that has examples, by maximum likelihood.
 
-    No intercept and no regularization. Classes are numbered anew for the fit, because a class
-    without examples has no finite weights. One class alone gets zeros.
+    No intercept and no regularization; the first class has zeros. Classes without examples have no
+    finite weights and are left out. Newton's method needs about ten passes over the rows. A pass
+    sums the likelihood, its slope and its curvature; a step that lowers the likelihood is halved.
     """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.functions import array_to_vector
-
     classes = sorted(int(row[0]) for row in examples.select("label").distinct().collect())
-    width = len((examples.select("features").first() or [[]])[0])
-    if len(classes) < 2:
-        return {c: [0.0] * width for c in classes}
-    place = F.create_map(*[F.lit(v) for i, c in enumerate(classes) for v in (c, float(i))])
-    data = examples.select(place[F.col("label").cast("int")].alias("label"), array_to_vector("features").alias("features"))
-    model = LogisticRegression(fitIntercept=False, regParam=0.0, maxIter=max_iter, tol=tol, family="multinomial").fit(data)
-    return dict(zip(classes, model.coefficientMatrix.toArray().tolist()))
+    blocks = TrainingBlocks(examples)
+    others, width = max(len(classes) - 1, 0), blocks.width
+    size = others * width
+
+    def measure(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        def partial(y: np.ndarray, x: np.ndarray) -> np.ndarray:
+            z = np.c_[np.zeros(len(x)), x @ weights.reshape(others, width).T]
+            z -= z.max(axis=1, keepdims=True)
+            p = np.exp(z)
+            p /= p.sum(axis=1, keepdims=True)
+            hit = y[:, None] == np.array(classes)
+            slope = (hit - p)[:, 1:].T @ x
+            bend = [[(x * (p[:, i] * ((i == j) - p[:, j]))[:, None]).T @ x for j in range(1, others + 1)]
+                    for i in range(1, others + 1)]
+            likelihood = np.log(np.maximum(p[hit], np.finfo(float).tiny)).sum()
+            return np.concatenate([[likelihood], slope.ravel(), np.block(bend).ravel()])
+
+        found = blocks.reduce(partial, 1 + size + size * size)
+        return found[0], found[1:1 + size], found[1 + size:].reshape(size, size)
+
+    try:
+        w = np.zeros(size)
+        if size:
+            likelihood, slope, bend = measure(w)
+            step = np.linalg.lstsq(bend, slope, rcond=None)[0]
+            for _ in range(max_steps):
+                new = measure(w + step)
+                if new[0] < likelihood:
+                    step = step / 2
+                    continue
+                done = new[0] - likelihood <= tol * abs(likelihood)
+                w, (likelihood, slope, bend) = w + step, new
+                if done:
+                    break
+                step = np.linalg.lstsq(bend, slope, rcond=None)[0]
+        return dict(zip(classes, [[0.0] * width, *w.reshape(others, width).tolist()]))
+    finally:
+        blocks.release()
 
 
 def with_class_probabilities(examples: DataFrame, weights: dict[int, list[float]], classes: int) -> DataFrame:
