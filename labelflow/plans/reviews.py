@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelflow.operators import corpus, cube, lda, topics
+from labelflow.operators import anchors, corpus, correlated, cube, lda, topics
 from labelflow.session import read_table, run_dir
 from labelflow.sources.files import pivot_wide, read_line_corpus, write_matrix_csv
 
@@ -159,6 +159,33 @@ def topic_fit(spark: SparkSession, tables_dir: str, k: int = STANDIN_K) -> DataF
     return beta.join(p.vocab.select("term_id", "term"), "term_id").select("topic", "term_id", "term", "beta")
 
 
+def _anchors(p: Prepared, k: int):
+    profiles = _saved(p.doc_terms.sparkSession, anchors.term_profiles(p.doc_terms), p.folder, "profiles")
+    return anchors.find_anchors(profiles, p.vocab.count(), k)
+
+
+def review_anchor_terms(spark: SparkSession, tables_dir: str, k: int = STANDIN_K) -> DataFrame:
+    """Up to 50 terms that each mark one topic by themselves, with their distance from those before."""
+    p = prepare(spark, tables_dir)
+    found = spark.createDataFrame(_anchors(p, k)[0], "rank int, term_id int, distance double")
+    return found.join(p.vocab, "term_id").select("rank", "term_id", "term", "distance")
+
+
+def review_topic_correlations(spark: SparkSession, tables_dir: str, k: int = STANDIN_K) -> DataFrame:
+    """Which topics occur together in reviews, by a correlated topic model; each topic with its top ten terms."""
+    p = prepare(spark, tables_dir)
+    _, profiles = _anchors(p, k)
+    model = correlated.fit_correlated(p.doc_terms, anchors.anchor_start(profiles, k))
+    theta = _saved(spark, lda.doc_topics(model), p.folder, "theta_correlated")
+    model.release()
+    top = topics.top_words(lda.topic_terms(model)).join(p.vocab.select("term_id", "term"), "term_id")
+    terms = top.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("rank", "term"))).alias("top"))
+    named = [terms.select(F.col("topic").alias(f"topic_{x}"), F.col("top.term").alias(f"terms_{x}")) for x in "ab"]
+    pairs = named[0].join(named[1], F.col("topic_a") < F.col("topic_b"))  # One row for each two topics.
+    return pairs.join(correlated.share_correlations(theta), ["topic_a", "topic_b"], "left").select(
+        "topic_a", "topic_b", "terms_a", "terms_b", "correlation")
+
+
 def review_topic_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fits LDA for each K on the once-prepared corpus and scores it by exclusivity and coherence."""
     p = prepare(spark, tables_dir)
