@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +45,7 @@ class WordEncoder:
     and remembered, up to ``memory`` characters of words.
     """
 
-    def __init__(self, tokenizer, memory: int = 8_000_000):
+    def __init__(self, tokenizer, memory: int = 2_000_000):
         self.tokenizer, self.memory, self.size, self.known = tokenizer, memory, 0, {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -61,14 +60,6 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
-@lru_cache(maxsize=2)
-def load_encoder(tokenizer_file: str) -> WordEncoder:
-    """The encoder of a tokenizer file, kept with its words for later tasks of the same Python worker."""
-    from tokenizers import Tokenizer
-
-    return WordEncoder(Tokenizer.from_file(tokenizer_file))
-
-
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 2,
                    chars_per_group: int = 48_000_000, seed: int = 11, by_word: bool = False) -> DataFrame:
     """Pieces of all documents with their place in a sequence.
@@ -84,8 +75,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, e
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from tokenizers import Tokenizer
+
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words = load_encoder(tokenizer_file)
+        words = WordEncoder(Tokenizer.from_file(tokenizer_file))  # Freed with the task.
         for batch in batches:
             for begin in range(0, len(batch), 64):
                 part = batch.slice(begin, 64)
