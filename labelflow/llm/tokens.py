@@ -138,7 +138,7 @@ def with_prefix_counts(docs: DataFrame, model_file: str, text: str = "text") ->
         for text in [*texts, None]:
             group.append(text or "")
             size += len(group[-1])
-            if size > 2_000_000 or len(steps) + len(group) > len(texts):
+            if size > 500_000 or len(steps) + len(group) > len(texts):
                 steps += counters[0].steps(group)
                 group, size = [], 0
         steps = steps[:len(texts)]
