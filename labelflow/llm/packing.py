@@ -99,6 +99,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, e
                     ["doc_id", "start", "length", "ids", "doc_tokens", "part"])
 
     def pack(key: tuple, pieces: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()  # What encoding and earlier groups left behind.
         bins, offsets = first_fit_decreasing(pieces["length"].to_numpy(), capacity)
         return (pieces.drop_columns("part").append_column("sequence_id", pa.array(bins + (key[0].as_py() << 32)))
                 .append_column("offset", pa.array(offsets)))
