@@ -9,6 +9,7 @@ session with no setting gets a fresh temporary folder, so tests can run unconfig
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -52,8 +53,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that every executor can reach")
     folder = tempfile.mkdtemp(prefix="labelflow-")
-    spark.conf.set(CHECKPOINT_KEY, folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    spark.sparkContext.setCheckpointDir(folder)  # Later calls find it there; the setting itself is fixed.
     return folder
 
 
@@ -62,7 +62,7 @@ def run_dir(spark: SparkSession, name: str) -> str:
     base = shared_dir(spark)
     path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
     if "://" not in path or path.startswith("file://"):
-        os.makedirs(path.replace("file://", ""), exist_ok=True)
+        os.makedirs(re.sub("^file:(//)?", "", path), exist_ok=True)
     return path
 
 

@@ -7,8 +7,8 @@ import re
 
 import numpy as np
 
-NUMBER = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
-INDEX = re.compile(r"^[+-]?[0-9]+$")
+NUMBER = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\Z")
+INDEX = re.compile(r"^[+-]?[0-9]+\Z")
 
 
 def finite(tok: str) -> bool:
