@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-import zlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from labelflow.session import read_table
 
-PIECES = "doc_id {id}, start long, length long, ids binary, doc_tokens long, part long"
-
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Bin and offset of each item: longest first, each into the leftmost bin with room.
@@ -39,39 +37,47 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
 
 
 class WordEncoder:
-    """Token ids of texts for tokenizers whose tokens neither span nor depend on spaces.
+    """Token ids of texts for tokenizers that cut at spaces, digits and ends of words and ignore ASCII case.
 
-    Such a text has the tokens of its space-separated words in a row, so each word is encoded once
-    and remembered, up to ``memory`` characters of words.
+    Such a text has the tokens of its parts in a row, so each distinct part is encoded once and
+    remembered, up to ``memory`` characters. Texts with a special token of the tokenizer are encoded whole.
     """
 
+    #: Runs of Latin letters, digits, and punctuation. Words with apostrophes or other characters, which may
+    #: join their neighbours, stay whole from there on.
+    PARTS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[\x00-\x7F]|\Z)|[0-9](?=[\x00-\x7F]|\Z)"
+                       r"|[!-&(-/:-@\[-`{-~]++(?=[A-Za-z0-9 \t\n\r]|\Z)|[^ \t\n\r]+")
+
     def __init__(self, tokenizer, memory: int = 2_000_000):
         self.tokenizer, self.memory, self.size, self.known = tokenizer, memory, 0, {}
+        self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+
+    def parts(self, text: str) -> list[str]:
+        if any(token in text for token in self.special):
+            return [text]
+        return self.PARTS.findall(text.lower() if text.isascii() else text)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         if self.size > self.memory:
             self.size, self.known = 0, {}
-        words = [text.split(" ") for text in texts]
-        new = [word for word in set().union(*words) if word not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-            self.size += len(word)
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
-
-
-def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 2,
-                   chars_per_group: int = 48_000_000, seed: int = 11, by_word: bool = False) -> DataFrame:
-    """Pieces of all documents with their place in a sequence.
-
-    Returns ``doc_id, start, length, ids`` (little-endian unsigned 32-bit token ids), ``doc_tokens,
-    sequence_id, offset``. ``end_id`` follows every document; null texts count as empty, so each row
-    of ``docs`` has at least one piece. Documents longer than ``capacity`` are cut. Pieces are dealt
-    at random into groups of about ``chars_per_group`` characters, and each group is packed alone.
-    ``by_word`` encodes repeated words once; set it only for tokenizers that ``WordEncoder`` allows.
+        split = [self.parts(text) for text in texts]
+        new = [part for part in set().union(*split) if part not in self.known]
+        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[part] = np.array(found.ids, "<u4").tobytes()
+            self.size += len(part)
+        return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
+
+
+def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 2,
+                 by_word: bool = False) -> DataFrame:
+    """Token ids of all documents in pieces of at most ``capacity``.
+
+    Returns ``doc_id, start, length, ids`` (little-endian unsigned 32-bit token ids), ``doc_tokens`` and
+    ``row``, which pieces of one document share. ``end_id`` follows every document; null texts count as
+    empty, so each row of ``docs`` has at least one piece. ``by_word`` encodes repeated words once; set it
+    only for tokenizers that ``WordEncoder`` allows.
     """
-    size = docs.agg(F.sum(F.length("text") + 1)).first()[0] or 0
-    groups = int(size // chars_per_group) + 1
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,28 +92,50 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, e
                 out = []
                 encoded = words.encode(texts) if by_word else [
                     np.array(e.ids, "<u4").tobytes() for e in words.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-                for at, (row, found) in enumerate(zip(part["row"].to_pylist(), encoded)):
-                    ids = np.append(np.frombuffer(found, "<u4"), np.array(end_id, "<u4"))
-                    for start in range(0, len(ids), capacity):
-                        piece = ids[start:start + capacity]
-                        out.append((at, start, len(piece), piece.tobytes(), len(ids),
-                                    zlib.crc32(f"{seed}:{row}:{start}".encode()) % groups))
-                at, start, length, ids, total, group = map(list, zip(*out))
+                for at, found in enumerate(encoded):
+                    ids = found + end_id.to_bytes(4, "little")
+                    for start in range(0, len(ids), 4 * capacity):
+                        piece = ids[start:start + 4 * capacity]
+                        out.append((at, start // 4, len(piece) // 4, piece, len(ids) // 4))
+                at, start, length, ids, total = map(list, zip(*out))
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"].take(pa.array(at)), pa.array(start), pa.array(length), pa.array(ids, pa.binary()),
-                     pa.array(total), pa.array(group)],
-                    ["doc_id", "start", "length", "ids", "doc_tokens", "part"])
+                     pa.array(total), part["row"].take(pa.array(at))],
+                    ["doc_id", "start", "length", "ids", "doc_tokens", "row"])
+
+    return docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
+        cut, f"doc_id {id_type}, start long, length long, ids binary, doc_tokens long, row long")
+
+
+def pack_pieces(pieces: DataFrame, groups: int, capacity: int = 4096, seed: int = 11) -> DataFrame:
+    """``pieces`` with ``sequence_id`` and ``offset`` in place of ``row``.
 
-    def pack(key: tuple, pieces: pa.Table) -> pa.Table:
+    Documents are dealt at random into ``groups``, and each group is packed alone. Pieces need a
+    ``length`` of at most ``capacity``; their other columns are kept.
+    """
+    def pack(key: tuple, members: pa.Table) -> pa.Table:
         pa.default_memory_pool().release_unused()  # What encoding and earlier groups left behind.
-        bins, offsets = first_fit_decreasing(pieces["length"].to_numpy(), capacity)
-        return (pieces.drop_columns("part").append_column("sequence_id", pa.array(bins + (key[0].as_py() << 32)))
+        bins, offsets = first_fit_decreasing(members["length"].to_numpy(), capacity)
+        return (members.drop_columns(["row", "part"]).append_column("sequence_id", pa.array(bins + (key[0].as_py() << 32)))
                 .append_column("offset", pa.array(offsets)))
 
-    pieces = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
-        cut, PIECES.format(id=id_type))
-    packed = PIECES.format(id=id_type).replace("part long", "sequence_id long, offset long")
-    return pieces.groupBy("part").applyInArrow(pack, packed)
+    kept = [f"{f.name} {f.dataType.simpleString()}" for f in pieces.drop("row").schema]
+    dealt = pieces.withColumn("part", F.pmod(F.xxhash64(F.lit(seed), "row"), F.lit(groups)))
+    return dealt.groupBy("part").applyInArrow(pack, ", ".join([*kept, "sequence_id long", "offset long"]))
+
+
+def group_count(docs: DataFrame, chars_per_group: int = 16_000_000) -> int:
+    """How many groups of about ``chars_per_group`` characters the texts of ``docs`` make."""
+    return int((docs.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // chars_per_group) + 1
+
+
+def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 2,
+                   by_word: bool = False) -> DataFrame:
+    """Pieces of all documents (see ``token_pieces``) with their place in a sequence.
+
+    Returns ``doc_id, start, length, ids, doc_tokens, sequence_id, offset``; no row for an empty table.
+    """
+    return pack_pieces(token_pieces(docs, tokenizer_file, capacity, end_id, by_word), group_count(docs), capacity)
 
 
 def word_tokenizer() -> str:
@@ -117,6 +145,7 @@ def word_tokenizer() -> str:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every piece of every document in sequences of 4,096 tokens, with a checksum of its ids."""
-    pieces = pack_documents(read_table(spark, tables_dir, "documents"), word_tokenizer(), by_word=True)
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
-                         "sequence_id", "offset")
+    docs = read_table(spark, tables_dir, "documents")
+    pieces = token_pieces(docs, word_tokenizer(), by_word=True).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "row")
+    return pack_pieces(pieces, group_count(docs))

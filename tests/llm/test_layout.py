@@ -1,6 +1,7 @@
 """Packing, sharding, chat formatting and archives: exact round trips on small rows."""
 
 import json
+import random
 
 import numpy as np
 import pytest
@@ -24,12 +25,17 @@ def test_first_fit_matches_a_plain_scan():
         used[place] += lengths[item]
 
 
+#: Made-up strings of characters that tokenizers treat apart: marks, apostrophes, digits, odd spaces.
+ODD = " ".join("".join(random.Random(n).choices("aTs'\u2019\u0301,.%<|1\u0130\u03A3\u00E9\u00D7\u0663\x1c\x0b\xa0\n\t", k=9))
+               for n in range(3000))
+
+
 @pytest.mark.parametrize("by_word", [False, True])
 def test_packed_ids_are_the_documents_tokens(spark, by_word):
     from tokenizers import Tokenizer
 
     texts = {1: "hello world " * 40, 2: None, 3: "", 4: "one two three",
-             5: "  Don't\tstop\n e\u0301 \u0301e \x1c <|endoftext|>x 123 "}
+             5: "  Don't\tstop\n e\u0301 \u0301e \x1c <|endoftext|>x 123 ", 6: ODD}
     docs = spark.createDataFrame([(k, v, 0) for k, v in texts.items()] + [(None, "x", 0)], "doc_id long, text string, part int")
     pieces = pack_documents(docs, word_tokenizer(), capacity=16, by_word=by_word).collect()
     tokenizer = Tokenizer.from_file(word_tokenizer())
