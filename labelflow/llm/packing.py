@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -48,23 +49,27 @@ class WordEncoder:
     PARTS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[\x00-\x7F]|\Z)|[0-9](?=[\x00-\x7F]|\Z)"
                        r"|[!-&(-/:-@\[-`{-~]++(?=[A-Za-z0-9 \t\n\r]|\Z)|[^ \t\n\r]+")
 
-    def __init__(self, tokenizer, memory: int = 2_000_000):
+    def __init__(self, tokenizer, memory: int = 4_000_000):
         self.tokenizer, self.memory, self.size, self.known = tokenizer, memory, 0, {}
         self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
     def parts(self, text: str) -> list[str]:
         if any(token in text for token in self.special):
             return [text]
-        return self.PARTS.findall(text.lower() if text.isascii() else text)
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:  # Beyond Latin-1, lower case can depend on neighbours.
+            return self.PARTS.findall(text)
+        return self.PARTS.findall(text.lower())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         if self.size > self.memory:
             self.size, self.known = 0, {}
         split = [self.parts(text) for text in texts]
-        new = [part for part in set().union(*split) if part not in self.known]
+        new = list(set().union(*split).difference(self.known))
         for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[part] = np.array(found.ids, "<u4").tobytes()
+            self.known[part] = array("I", found.ids).tobytes()
             self.size += len(part)
         return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
 
