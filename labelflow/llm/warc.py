@@ -1,7 +1,8 @@
 """WARC archives of web pages, with a two-level capture index.
 
-Archives are written by Spark's text sink, whose line separator is the blank line that ends a WARC
-record. The index holds captures sorted by reversed host and path in compressed blocks; a sparse
+Every record is a gzip member of its own, so it can be read by its byte range. Archives are written by
+Spark's text sink, which writes the bytes of a string as they are. The last byte of a member, the highest
+of its size, is zero for members of under 16 MB, so a zero byte serves as line separator. The index holds captures sorted by reversed host and path in compressed blocks; a sparse
 directory with the first key of each block leads to them.
 """
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from labelflow.session import read_table, run_dir
 
 END = "\r\n\r\n"
+MEMBER_BYTES = 8 << 20
 CAPTURES = ("array<struct<page_id:long,payload_bytes:long,payload_digest:string,record_type:string,refers_to:long,"
             "url:string,file:string,offset:long,length:long>>")
 
@@ -40,6 +42,11 @@ def url_key(url: str | None) -> str:
     return ",".join(reversed(host.split("."))) + ")" + (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
 
 
+def compress_record(record: bytes) -> bytes:
+    """``record`` as one gzip member, or as several in a row if it is over 8 MB."""
+    return b"".join(zlib.compress(record[at:at + MEMBER_BYTES], 6, 31) for at in range(0, len(record), MEMBER_BYTES))
+
+
 def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, file_bytes: int = 16 << 20) -> None:
     """Write one record for each row of ``pages(page_id, url, html)`` to new files under ``path``.
 
@@ -64,20 +71,39 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, file_bytes
                                        "\r\nWARC-Refers-To: <urn:page:"), F.col("kept"), F.lit(">"))).otherwise(""),
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.when(revisit, F.lit(0)).otherwise(F.col("size")), F.lit(END))
     average = pages.agg(F.avg(F.octet_length("html"))).first()[0] or 0
-    (rows.select(F.concat(head, F.when(revisit, "").otherwise(F.col("html"))).alias("value"))
-     .write.option("lineSep", END).option("maxRecordsPerFile", int(file_bytes // (average + 500)) + 1).text(path))
+    member = F.udf(lambda record: compress_record(record.encode())[:-1], "binary", useArrow=True)
+    record = F.concat(head, F.when(revisit, "").otherwise(F.col("html")), F.lit(END))
+    (rows.select(member(record).cast("string").alias("value"))
+     .write.option("lineSep", "\0").option("maxRecordsPerFile", int(file_bytes // (average + 500)) + 1).text(path))
+
+
+def members(data: bytes) -> Iterator[tuple[bytes, int, int]]:
+    """Content, offset and length of each gzip member in ``data``."""
+    view, start = memoryview(data), 0
+    while start < len(view):
+        reader, at, content = zlib.decompressobj(31), start, []
+        while not reader.eof:
+            if at >= len(view):
+                raise ValueError(f"the gzip member at {start} is cut off")
+            content.append(reader.decompress(view[at:at + (1 << 14)]))  # Small steps: what is left over is copied.
+            at += 1 << 14
+        stop = min(at, len(view)) - len(reader.unused_data)
+        yield b"".join(content), start, stop - start
+        start = stop
 
 
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes, int, int]]:
     """Headers, payload, offset and length of each record in the bytes of an archive."""
-    start = 0
-    while start < len(data):
-        body = data.index(END.encode(), start) + 4
-        lines = data[start:body - 4].decode("utf-8", "replace").split("\r\n")
-        headers = dict(line.split(": ", 1) for line in lines[1:])
-        stop = body + int(headers["Content-Length"])
-        yield headers, data[body:stop], start, stop + 4 - start
-        start = stop + 4
+    found = members(data)
+    for record, start, length in found:
+        body = record.index(END.encode()) + 4
+        headers = dict(line.split(": ", 1) for line in record[:body - 4].decode("utf-8", "replace").split("\r\n")[1:])
+        stop, parts, size = body + int(headers["Content-Length"]), [record], len(record)
+        while size < stop + 4:
+            more, _, added = next(found)
+            parts.append(more)
+            size, length = size + len(more), length + added
+        yield headers, b"".join(parts)[body:stop], start, length
 
 
 def _capture(headers: dict[str, str], payload: bytes, file: str, offset: int, length: int) -> tuple:
@@ -133,11 +159,13 @@ def look_up(spark: SparkSession, path: str, urls: list[str]) -> DataFrame:
         chosen |= {number for _, _, number in directory[begin:stop]}
 
     def record(file: str, offset: int, length: int) -> bytes:
+        import gzip
+
         from pyarrow import fs
 
         store, place = fs.FileSystem.from_uri(file)
         with store.open_input_file(place) as source:
-            return source.read_at(length, offset)
+            return gzip.decompress(source.read_at(length, offset))
 
     blocks = spark.read.parquet(path).where(F.col("number").isin(sorted(chosen)))
     lines = F.udf(lambda b: _find(b, keys), CAPTURES)

@@ -1,7 +1,9 @@
 """Packing, sharding, chat formatting and archives: exact round trips on small rows."""
 
+import gzip
 import json
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from labelflow.llm.chat import format_chats, read_turns, trained_text
 from labelflow.llm.packing import first_fit_decreasing, pack_documents, word_tokenizer
 from labelflow.llm.sharding import shuffle_into_shards
-from labelflow.llm.warc import build_index, look_up, read_index, url_key, write_archives
+from labelflow.llm.warc import build_index, look_up, payload_digest, read_index, url_key, write_archives
 
 
 def test_first_fit_matches_a_plain_scan():
@@ -90,5 +92,20 @@ def test_archives_and_index(spark, scratch):
     assert bytes(hits[0].record).endswith(page.encode() + b"\r\n\r\n")
 
 
+def test_records_over_several_members(spark, scratch):
+    # Noise, so that members are long, and a page far over the size of one member.
+    noise = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz\u00e9\0\n", k=300_000))
+    texts = {1: noise * 60, 2: "x", 3: noise}
+    pages = spark.createDataFrame([(k, f"http://a.org/{k}", v) for k, v in texts.items()], "page_id long, url string, html string")
+    write_archives(pages.coalesce(1), f"{scratch}/large")
+    build_index(spark, f"{scratch}/large", f"{scratch}/large_index")
+    found = {r.page_id: r for r in look_up(spark, f"{scratch}/large_index", [f"http://a.org/{k}" for k in texts]).collect()}
+    for page_id, text in texts.items():
+        assert bytes(found[page_id].record).endswith(b"\r\n\r\n" + text.encode() + b"\r\n\r\n")
+        assert found[page_id].payload_digest == payload_digest(text.encode())
+    whole = b"".join(gzip.decompress(f.read_bytes()) for f in sorted(Path(f"{scratch}/large").glob("part-*")))
+    assert whole.count(b"WARC/1.0\r\n") == 3
+
+
 def test_url_keys_reverse_the_host():
     assert json.dumps(url_key("HTTP://www.Example.com/A?b")) == '"com,example,www)/a?b"'
