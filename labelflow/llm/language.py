@@ -91,12 +91,13 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
 
     Null texts and texts without a letter get ``und`` and score 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.weights))  # Workers may lack this package.
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        model = LanguageModel(*shared.value)
         for texts in batches:
-            names, scores = shared.value.predict(list(texts))
+            names, scores = model.predict(list(texts))
             yield pd.DataFrame({"lang_pred": names, "score": scores})
 
     found = docs.withColumn("_found", predict(F.col(text)))

@@ -73,12 +73,42 @@ def test_passages_within_the_edit_budget(spark):
     filler = " ".join(words[100:300])
     docs = [(1, f"{filler} {passage.upper()}! {filler}"), (2, f"{filler} {edited} {filler}"), (3, f"{filler} {half} {filler}"),
             (4, None), (5, ""), (6, passage)]
-    benchmark = spark.createDataFrame([(7, passage), (8, None), (9, "short"), (7, passage)], "item_id long, text string")
+    benchmark = spark.createDataFrame([(7, passage), (8, None), (9, "..."), (7, passage)], "item_id long, text string")
     found = find_passages(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
     assert {r.doc_id: [(x.item_id, x.edits) for x in r.leaks] for r in found} == {
         1: [(7, 0)], 2: [(7, 5)], 3: [], 4: [], 5: [], 6: [(7, 0)]}
 
 
+def _fewest_edits(passage, text):
+    """Edit distance of ``passage`` to its nearest part of ``text``, by the full table."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(passage, 1):
+        last, row[0] = row[0], i
+        for j, b in enumerate(text, 1):
+            last, row[j] = row[j], min(last + (a != b), row[j] + 1, row[j - 1] + 1)
+    return min(row)
+
+
+def test_passages_of_any_length_match_the_full_edit_distance(spark):
+    rng = random.Random(8)
+    passages = ["".join(rng.choices("abcdefgh", k=n)) for n in [*range(1, 41), 60, 90, 120, 160, 200]]
+    docs = []
+    for passage in passages:
+        for edits in (0, int(0.08 * len(passage)), int(0.08 * len(passage)) + 1):
+            copy = list(passage)
+            for _ in range(edits):
+                at = rng.randrange(len(copy)) if copy else 0
+                copy[at:at + rng.randint(0, 1)] = rng.choices("abcdefgh", k=rng.randint(0, 1))
+            around = ["".join(rng.choices("abcdefgh", k=rng.choice([0, 1, 30]))) for _ in range(2)]
+            docs.append((len(docs), around[0] + "".join(copy) + around[1]))
+    benchmark = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    found = find_passages(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    mine = {(r.doc_id, x.item_id): x.edits for r in found for x in r.leaks}
+    expected = {(d, i): n for d, text in docs for i, p in enumerate(passages)
+                if (n := _fewest_edits(p, text)) <= int(0.08 * len(p))}
+    assert mine == expected
+
+
 def test_license_phrases_at_block_borders(spark):
     texts = {i: "word " * i + "MIT License" for i in (0, 30, 31, 32, 63, 64)}
     texts |= {100: "apache license apache-license", 101: "gnu public general license", 102: None, 103: "cc (BY)"}
