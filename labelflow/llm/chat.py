@@ -1,7 +1,7 @@
 """Chat formatting: conversations as marked-up training text with a loss mask.
 
 Every turn is written as ``<|=role|>text``. A turn that follows another one of the same role joins
-its block and is written as ``<|+role|>text``. Inside roles and texts ``~`` becomes ``~0``, ``<|``
+its block and is written as ``<|+role|>text``. Inside roles and texts ``~`` becomes ``~0``, ``<``
 becomes ``~1`` and ``|>`` becomes ``~2``, so the original turns can be read back.
 """
 
@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 
 def _escape(text):
-    return F.replace(F.replace(F.replace(text, F.lit("~"), F.lit("~0")), F.lit("<|"), F.lit("~1")), F.lit("|>"), F.lit("~2"))
+    return F.replace(F.replace(F.replace(text, F.lit("~"), F.lit("~0")), F.lit("<"), F.lit("~1")), F.lit("|>"), F.lit("~2"))
 
 
 def _unescape(text):
-    return F.replace(F.replace(F.replace(text, F.lit("~2"), F.lit("|>")), F.lit("~1"), F.lit("<|")), F.lit("~0"), F.lit("~"))
+    return F.replace(F.replace(F.replace(text, F.lit("~2"), F.lit("|>")), F.lit("~1"), F.lit("<")), F.lit("~0"), F.lit("~"))
 
 
 def format_chats(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:

@@ -67,12 +67,12 @@ def test_shards_differ_by_one_row_at_most(spark):
 def test_chats_are_read_back(spark):
     # Made-up turns; some hold the template's own marks.
     turns = {1: [("user", "hi <|=user|> ~1 ~"), ("assistant", "<"), ("assistant", "|> b"), ("user", "")],
-             2: [("a|>b", "x\ny"), ("assistant", "~0~2<|")]}
+             2: [("a|>b", "x\ny"), ("assistant", "~0~2<|")], 3: [("a<", "hi"), ("|", "> <"), ("<|", "|")]}
     rows = [(c, i, r, t or None) for c, ts in turns.items() for i, (r, t) in enumerate(ts)]
     chats = format_chats(spark.createDataFrame(rows[::-1], "conv_id long, turn int, role string, text string"))
     found = chats.select("conv_id", "formatted", read_turns("formatted").alias("t"), trained_text("segments").alias("x")).collect()
     assert {r.conv_id: [tuple(t) for t in r.t] for r in found} == turns
-    assert {r.conv_id: r.x for r in found} == {1: "<|> b", 2: "~0~2<|"}
+    assert {r.conv_id: r.x for r in found} == {1: "<|> b", 2: "~0~2<|", 3: ""}
     assert all(r.formatted.count("<|+") == (r.conv_id == 1) for r in found)
 
 
