@@ -42,6 +42,13 @@ NOTICES = [
     Template("gpl-notice", "free software redistribute modify terms gnu general public license published foundation"),
     Template("cc-notice", "work licensed under creative commons attribution international license"),
 ]
+#: One-line statements such as "Released under the MIT License". Function words are left out: nearly
+#: every block holds them, so they tell nothing and would have to be stored for all texts.
+STATEMENTS = [
+    Template(f"{label}-notice", f"{verb} under {name}")
+    for verb in ("licensed", "released", "distributed")
+    for label, name in (("gpl", "gnu general public license"), ("apache", "apache license"), ("cc", "cc by"), ("mit", "mit license"))
+]
 
 
 def _words(text):
@@ -105,7 +112,7 @@ def scan_licenses(docs: DataFrame, templates: list[Template], threshold: float =
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License labels of every document, with the number and extent of the exact phrases."""
-    rows, matches = scan_licenses(read_table(spark, tables_dir, "documents"), PHRASES + NOTICES)
+    rows, matches = scan_licenses(read_table(spark, tables_dir, "documents"), PHRASES + NOTICES + STATEMENTS)
     exact = F.col("phrase")
     found = matches.groupBy("row").agg(
         F.count_if(exact).alias("n_base"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from labelflow.llm.components import connected_components
 from labelflow.llm.decontaminate import edits_within, find_passages
-from labelflow.llm.licenses import PHRASES, scan_licenses
+from labelflow.llm.licenses import NOTICES, PHRASES, STATEMENTS, scan_licenses
 from labelflow.llm.simhash import linked_fingerprints, near_duplicate_groups
 from labelflow.llm.spotsigs import likeness, signatures, with_near_class, with_next_text
 
@@ -120,6 +120,28 @@ def test_license_phrases_at_block_borders(spark):
     assert rows.count() == len(texts)
 
 
+def test_license_notices_match_plain_containment(spark):
+    rng = random.Random(9)
+    templates = NOTICES + STATEMENTS
+    texts = ["This work is licensed under the GNU General Public License, version 3.", "Released under the MIT License."]
+    for _ in range(150):
+        words = rng.choices(["x", "y", "under", "license"], k=rng.randint(0, 150))
+        for word in rng.choice(templates).words.split():
+            if rng.random() < 0.9:
+                at = rng.randint(0, min(len(words), 60))
+                words.insert(at, word)
+        texts.append(" ".join(words))
+    _, matches = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), templates)
+    found = {(r.row, r.label) for r in matches.collect()}
+    expected = set()
+    for row, text in enumerate(texts):
+        words = text.lower().replace(",", "").replace(".", "").split()
+        for begin in range(-32, len(words), 32):
+            block = set(words[max(begin, 0):begin + 64])
+            expected |= {(row, t.label) for t in templates if 10 * len(block & {*t.words.split()}) >= 8 * len({*t.words.split()})}
+    assert found == expected and {(0, "gpl-notice"), (1, "mit-notice")} <= found
+
+
 def test_spot_signatures(spark):
     rows = [("the quick brown fox is in the garden", "the quick brown fox was in the garden"), (None, ""), ("x y", "z")]
     found = spark.createDataFrame(rows, "a string, b string").select(
