@@ -16,16 +16,26 @@ from labelflow.llm.simhash import near_duplicate_groups
 from labelflow.session import read_table, run_dir
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with a prefix on all columns but ``text``, so that no operator replaces one of them."""
+    return docs.withColumnsRenamed({c: f"own_{c}" for c in docs.columns if c != "text"})
+
+
+def _restored(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` under their own names again."""
+    return found.select([F.col("text" if c == "text" else f"`own_{c}`").alias(c) for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language and set ``lang`` to the predicted one."""
-    found = identify(docs, fit_language_model(docs))
-    return found.where(F.col("lang_pred") != UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    found = identify(_set_aside(docs), fit_language_model(docs))
+    return _restored(found.where(F.col("lang_pred") != UNDETERMINED).withColumn("own_lang", F.col("lang_pred")), docs)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     weights = fit_quality_model(labelled_documents(docs, read_table(spark, sf_dir, "labels")))
-    return score_quality(docs, weights).where("predicted = 1").select(docs.columns)
+    return _restored(score_quality(_set_aside(docs), weights).where("predicted = 1"), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +51,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
-    found = find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where(F.size("leaks") == 0).select(docs.columns)
+    found = find_passages(_set_aside(docs), read_table(spark, sf_dir, "benchmark"))
+    return _restored(found.where(F.size("leaks") == 0), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
