@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from labelflow.operators.linear import fit_classes, fit_hinge, least_squares_steps, with_class_probabilities
+from labelflow.operators.linear import (LeastSquaresPaths, fit_classes, fit_hinge, least_squares_steps,
+                                        with_class_probabilities)
 from brute import ls_steps
 
 ROWS = [(1.0, [1.0, 0.0]), (0.0, [0.0, 1.0]), (0.0, [0.6, 0.8]), (1.0, [0.8, 0.6])]
@@ -50,6 +51,24 @@ def test_least_squares_on_statistics():
     assert np.allclose(w, [0.1512, 0.7921], atol=1e-4)
 
 
+def test_prepared_descents_equal_step_by_step_ones():
+    rng = np.random.default_rng(2)
+    sets = []
+    for n in [1, 2, 3, 40] * 25:
+        x = rng.random((n, 4))
+        x /= np.linalg.norm(x, axis=1)[:, None]
+        sets.append((x.T @ x, x.T @ rng.integers(0, 2, n), float(n)))
+    sets.append((np.eye(4), np.array([np.inf, 0, 0, 0]), 2.0))  # A label sum beyond all numbers.
+    for steps in (1, 2, 200):
+        paths = LeastSquaresPaths(*(np.array(part) for part in zip(*sets)), max_steps=steps)
+        w = v = np.zeros(4)
+        for i, (xtx, xty, n) in enumerate(sets):
+            with np.errstate(invalid="ignore"):
+                w, _ = least_squares_steps(xtx, xty, n, w, max_steps=steps)
+                v = paths.follow(i, v)
+            assert np.allclose(v, w, atol=1e-12, equal_nan=True)
+
+
 def test_hinge_matches_numpy_on_random_rows(spark):
     rng = np.random.default_rng(3)
     x = rng.integers(0, 5, size=(300, 4)).astype(float)
