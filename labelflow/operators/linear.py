@@ -38,23 +38,34 @@ def converged(w_new: np.ndarray, w_old: np.ndarray, tol: float = TOL) -> bool:
     return float(np.linalg.norm(w_new - w_old)) < tol * max(float(np.linalg.norm(w_new)), 1.0)
 
 
+def _narrowed(x: np.ndarray) -> np.ndarray:
+    """``x`` in the smallest type that holds each of its values exactly."""
+    for kind in (np.int8, np.int16, np.float32):
+        with np.errstate(invalid="ignore", over="ignore"):
+            small = x.astype(kind)
+        if np.array_equal(small.astype(np.float64).view(np.int64), x.view(np.int64)):  # Bits tell -0.0 from 0.0.
+            return small
+    return x
+
+
 def _to_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Packs each Arrow batch of ``(label, features)`` into one row of raw float64 bytes."""
+    """Packs each Arrow batch of ``(label, features)`` into one row of raw bytes, features narrowed."""
     for pdf in batches:
         if len(pdf) == 0:
             continue
-        x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
+        x = _narrowed(np.stack(pdf["features"].to_numpy()).astype(np.float64))
         yield pd.DataFrame({
             "n": [len(pdf)],
             "d": [x.shape[1]],
             "y": [pdf["label"].to_numpy(dtype=np.float64).tobytes()],
             "x": [x.tobytes()],
+            "kind": [x.dtype.str],
         })
 
 
 def _decode(row) -> tuple[np.ndarray, np.ndarray]:
     y = np.frombuffer(row["y"], dtype=np.float64)
-    x = np.frombuffer(row["x"], dtype=np.float64).reshape(row["n"], row["d"])
+    x = np.frombuffer(row["x"], dtype=row["kind"]).reshape(row["n"], row["d"])
     return y, x
 
 
@@ -65,7 +76,8 @@ class TrainingBlocks:
     job in which each task reduces its blocks to a partial gradient with vectorised
     NumPy and a tree reduction sums the partials. Partitions are sized to about
     ``ROWS_PER_PARTITION`` rows, so a small table runs one task per step and a large one
-    spreads over the cluster. Lost cached blocks are recomputed from the lineage.
+    spreads over the cluster. Every step moves the blocks to the tasks' Python workers, so
+    features are kept in the smallest type that holds them exactly. Lost cached blocks are recomputed from the lineage.
     """
 
     def __init__(self, examples: DataFrame):
@@ -78,14 +90,14 @@ class TrainingBlocks:
             rows = rows.coalesce(parts)
         else:
             rows = rows.repartition(parts)
-        packed = rows.mapInPandas(_to_blocks, "n long, d int, y binary, x binary")
+        packed = rows.mapInPandas(_to_blocks, "n long, d int, y binary, x binary, kind string")
         self.blocks = packed.rdd.map(_decode).persist(StorageLevel.MEMORY_AND_DISK)
         self.depth = max(2, math.ceil(math.log(max(parts, 2), 16)) + 1)
 
     def reduce(self, fn, length: int | None = None) -> np.ndarray:
         """Sum over blocks of ``fn(y, x)``, a vector of ``length`` numbers (``width`` by default)."""
         zero = np.zeros(self.width if length is None else length)
-        return self.blocks.map(lambda b: fn(b[0], b[1])).treeAggregate(
+        return self.blocks.map(lambda b: fn(b[0], b[1].astype(np.float64))).treeAggregate(
             zero, lambda acc, v: acc + v, lambda a, b: a + b, depth=self.depth)
 
     def release(self) -> None:
@@ -98,8 +110,7 @@ def hinge_gradient(blocks: TrainingBlocks, w: np.ndarray) -> np.ndarray:
 
     def partial(y: np.ndarray, x: np.ndarray) -> np.ndarray:
         z = 2.0 * y - 1.0
-        active = z * (x @ w) < 1.0
-        return -(z[active] @ x[active])
+        return np.where(z * (x @ w) < 1.0, -z, 0.0) @ x  # Rows outside the margin weigh 0, so none is copied.
 
     return blocks.reduce(partial)
 

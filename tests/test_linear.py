@@ -1,8 +1,8 @@
 import numpy as np
 import pytest
 
-from labelflow.operators.linear import (LeastSquaresPaths, fit_classes, fit_hinge, least_squares_steps,
-                                        with_class_probabilities)
+from labelflow.operators.linear import (LeastSquaresPaths, TrainingBlocks, fit_classes, fit_hinge,
+                                        least_squares_steps, with_class_probabilities)
 from brute import ls_steps
 
 ROWS = [(1.0, [1.0, 0.0]), (0.0, [0.0, 1.0]), (0.0, [0.6, 0.8]), (1.0, [0.8, 0.6])]
@@ -69,6 +69,15 @@ def test_prepared_descents_equal_step_by_step_ones():
             assert np.allclose(v, w, atol=1e-12, equal_nan=True)
 
 
+@pytest.mark.parametrize("value,size", [(5.0, 1), (300.0, 2), (0.5, 4), (-0.0, 4), (0.1, 8), (1e300, 8)])
+def test_training_blocks_are_small_and_exact(spark, value, size):
+    blocks = TrainingBlocks(frame(spark, [(1.0, [1.0, value])]))
+    (_, x), = blocks.blocks.collect()
+    assert x.itemsize == size and x.astype(float).tolist() == [[1.0, value]]
+    assert blocks.reduce(lambda y, x: y @ x).tolist() == [1.0, value]
+    blocks.release()
+
+
 def test_hinge_matches_numpy_on_random_rows(spark):
     rng = np.random.default_rng(3)
     x = rng.integers(0, 5, size=(300, 4)).astype(float)
