@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from labelflow.operators import cube
 from labelflow.operators.uncertainty import append_round, read_pool, select_uncertain
 from labelflow.plans.reviews import stack_polarity_files
-from labelflow.sources.files import read_csv_inferred, read_csv_typed, read_line_corpus, write_csv, write_line_corpus
+from labelflow.sources.files import (pivot_wide, read_csv_inferred, read_csv_typed, read_line_corpus, write_csv,
+                                     write_line_corpus)
 
 
 def test_csv_round_trip_keeps_spaces_and_nulls(spark, scratch):
@@ -130,3 +131,12 @@ def test_label_queue_takes_smallest_margins(spark):
     raw = spark.createDataFrame([(i, f"SC{i:04d}") for i in range(8)], "record_id long, school string")
     got = [(r["rank"], r["record_id"], r["school"]) for r in closest_to_boundary(scored, raw, 4).collect()]
     assert got == [(1, 6, "SC0006"), (2, 1, "SC0001"), (3, 2, "SC0002"), (4, 7, "SC0007")]
+
+
+def test_pivot_deals_cells_once(spark):
+    cells = [(1, 1, 0.5), (1, 3, 0.25), (2, 2, None), (None, 1, 1.0), (3, 9, 2.0), (4, None, 3.0)]
+    wide = pivot_wide(spark.createDataFrame(cells, "doc long, topic int, theta double"), "doc", "topic", "theta", [1, 2, 3])
+    assert wide._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert wide.columns == ["doc", "1", "2", "3"]
+    assert {tuple(r) for r in wide.collect()} == {
+        (1, 0.5, None, 0.25), (2, None, None, None), (None, 1.0, None, None), (3, None, None, None), (4, None, None, None)}
