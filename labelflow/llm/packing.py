@@ -6,6 +6,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,8 @@ class WordEncoder:
 
     Such a text has the tokens of its parts in a row, so each distinct part is encoded once and
     remembered, up to ``memory`` characters. Texts with a special token of the tokenizer are encoded whole.
+    Words of the letters a to z go straight to the vocabulary, without normalizing and cutting, if the
+    tokenizer leaves such words as they are.
     """
 
     #: Runs of Latin letters, digits, and punctuation. Words with apostrophes or other characters, which may
@@ -49,9 +52,19 @@ class WordEncoder:
     PARTS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[\x00-\x7F]|\Z)|[0-9](?=[\x00-\x7F]|\Z)"
                        r"|[!-&(-/:-@\[-`{-~]++(?=[A-Za-z0-9 \t\n\r]|\Z)|[^ \t\n\r]+")
 
-    def __init__(self, tokenizer, memory: int = 4_000_000):
+    #: Words that show whether a tokenizer changes or marks plain words.
+    PROBES = ("a", "the", "abcdefghijklmnopqrstuvwxyz", "zyxwvutsrqponmlkjihgfedcba")
+
+    def __init__(self, tokenizer, memory: int = 8_000_000):
         self.tokenizer, self.memory, self.size, self.known = tokenizer, memory, 0, {}
         self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        self.plain = type(tokenizer)(tokenizer.model)
+        if any(self.ids(self.plain, [word]) != self.ids(tokenizer, [word]) for word in self.PROBES):
+            self.plain = tokenizer
+
+    @staticmethod
+    def ids(tokenizer, parts: list[str]) -> list[bytes]:
+        return [array("I", found.ids).tobytes() for found in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
 
     def parts(self, text: str) -> list[str]:
         if any(token in text for token in self.special):
@@ -67,13 +80,23 @@ class WordEncoder:
         if self.size > self.memory:
             self.size, self.known = 0, {}
         split = [self.parts(text) for text in texts]
-        new = list(set().union(*split).difference(self.known))
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[part] = array("I", found.ids).tobytes()
-            self.size += len(part)
+        new = set().union(*split).difference(self.known)
+        words = [part for part in new if part.isascii() and part.isalpha() and part.islower()]
+        others = list(new.difference(words))
+        self.known.update(zip(words, self.ids(self.plain, words)))
+        self.known.update(zip(others, self.ids(self.tokenizer, others)))
+        self.size += sum(map(len, new))
         return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of this Python process, which later tasks find with the words that it knows."""
+    from tokenizers import Tokenizer
+
+    return WordEncoder(Tokenizer.from_file(tokenizer_file))
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 2,
                  by_word: bool = False) -> DataFrame:
     """Token ids of all documents in pieces of at most ``capacity``.
@@ -86,10 +109,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words = WordEncoder(Tokenizer.from_file(tokenizer_file))  # Freed with the task.
+        words = word_encoder(tokenizer_file)
         for batch in batches:
             for begin in range(0, len(batch), 64):
                 part = batch.slice(begin, 64)
@@ -119,6 +140,7 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = 4096, seed: int
     ``length`` of at most ``capacity``; their other columns are kept.
     """
     def pack(key: tuple, members: pa.Table) -> pa.Table:
+        word_encoder.cache_clear()
         pa.default_memory_pool().release_unused()  # What encoding and earlier groups left behind.
         bins, offsets = first_fit_decreasing(members["length"].to_numpy(), capacity)
         return (members.drop_columns(["row", "part"]).append_column("sequence_id", pa.array(bins + (key[0].as_py() << 32)))

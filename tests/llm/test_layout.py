@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labelflow.llm.chat import format_chats, read_turns, trained_text
-from labelflow.llm.packing import first_fit_decreasing, pack_documents, word_tokenizer
+from labelflow.llm.packing import WordEncoder, first_fit_decreasing, pack_documents, word_tokenizer
 from labelflow.llm.sharding import shuffle_into_shards
 from labelflow.llm.warc import build_index, look_up, payload_digest, read_index, url_key, write_archives
 
@@ -53,6 +53,19 @@ def test_packed_ids_are_the_documents_tokens(spark, by_word):
         assert end <= 16
 
 
+def test_plain_words_skip_normalizing_only_where_that_changes_nothing():
+    from tokenizers import Tokenizer, normalizers
+
+    tokenizer = Tokenizer.from_file(word_tokenizer())
+    texts = ["plain words and straße, naïve l'été 42", "unhappily re-read"]
+    expected = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    words = WordEncoder(tokenizer)
+    assert words.plain is not tokenizer and words.encode(texts) == expected
+    marking = Tokenizer.from_file(word_tokenizer())
+    marking.normalizer = normalizers.Prepend("x")
+    assert WordEncoder(marking).plain is marking
+
+
 def test_shards_differ_by_one_row_at_most(spark):
     rows = [(None if i % 3 == 0 else i, "same" if i % 2 else None, i) for i in range(101)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, shard int").withColumn("n", F.col("shard"))
